@@ -40,3 +40,23 @@ def content_hash(company: ColumnLike, title: ColumnLike, location: ColumnLike) -
 def company_key(company: ColumnLike) -> Column:
     """Lower-case hex MD5 of the raw company name (NULL as ""), not normalised."""
     return F.md5(F.coalesce(_col(company), F.lit("")))
+
+
+_KEY_SQL = "trim(regexp_replace(lower(coalesce({c}, '')), '[^a-z0-9]+', ' ', 'g'))"
+
+MATCH_KEY_SQL = f"""
+SELECT company, title, location, {_KEY_SQL.format(c="company")} AS company_key,
+       {_KEY_SQL.format(c="title")} AS title_key, {_KEY_SQL.format(c="location")} AS location_key
+FROM bronze_postings
+"""
+
+POSTING_ID_SQL = """
+SELECT source, source_job_id, sha256(concat_ws('|', source, source_job_id)) AS job_id FROM bronze_postings
+"""
+
+CONTENT_HASH_SQL = f"""
+SELECT company, title, location,
+       upper(sha256(concat_ws('|', {_KEY_SQL.format(c="company")}, {_KEY_SQL.format(c="title")},
+                                   {_KEY_SQL.format(c="location")}))) AS dedup_hash
+FROM bronze_postings
+"""

@@ -49,3 +49,8 @@ def remote_flag(*columns: ColumnLike) -> Column:
     for flag in flags[1:]:
         result = result | flag
     return result
+
+
+REMOTE_FLAG_SQL = """
+SELECT location, coalesce(contains(lower(location), 'remote'), false) AS looks_remote FROM bronze_postings
+"""

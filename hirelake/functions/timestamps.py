@@ -34,7 +34,7 @@ _MAX_EPOCH_SECONDS = 253_402_300_799
 
 def _number(text: Column) -> Column:
     """Digits as an int; NULL for NULL or ""."""
-    return F.nullif(text, F.lit("")).cast("int")
+    return F.nullif(text, F.lit("")).try_cast("int")
 
 
 def _parts(text: Column, offset_pattern: str) -> dict[str, Column]:
@@ -61,8 +61,8 @@ def _parts(text: Column, offset_pattern: str) -> dict[str, Column]:
 
 def _offset_seconds(offset: Column) -> Column:
     """Seconds east of UTC for "Z", "+HH:mm" or "-HH:mm"; 0 for ""."""
-    hours = F.substring(offset, 2, 2).cast("int")
-    minutes = F.substring(offset, 5, 2).cast("int")
+    hours = F.substring(offset, 2, 2).try_cast("int")
+    minutes = F.substring(offset, 5, 2).try_cast("int")
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     return F.when(offset.isin("", "Z"), F.lit(0)).otherwise(sign * (hours * 3600 + minutes * 60))
 
@@ -84,10 +84,10 @@ def lenient_timestamp(c: ColumnLike) -> Column:
     month = F.coalesce(p["month"], F.lit(1))
     day = F.coalesce(p["day"], F.lit(1))
     fraction = F.when(p["fraction"] == "", F.lit("0")).otherwise(p["fraction"])
-    seconds = F.concat(p["second"].cast("string"), F.lit("."), fraction).cast("decimal(8,6)")
+    seconds = F.concat(p["second"].cast("string"), F.lit("."), fraction).try_cast("decimal(8,6)")
     local = F.try_make_timestamp(p["year"], month, day, p["hour"], p["minute"], seconds, F.lit("UTC"))
     shift = _offset_seconds(p["offset"])
-    offset_ok = (F.abs(shift) <= 18 * 3600) & (F.coalesce(F.substring(p["offset"], 5, 2).cast("int"), F.lit(0)) <= 59)
+    offset_ok = (F.abs(shift) <= 18 * 3600) & (F.coalesce(F.substring(p["offset"], 5, 2).try_cast("int"), F.lit(0)) <= 59)
     valid = text.rlike(_LENIENT) & _clock_ok(p) & offset_ok
     instant = F.timestamp_micros(F.unix_micros(local) - shift.cast("long") * 1_000_000)
     return F.when(valid & local.isNotNull(), instant)
@@ -106,7 +106,7 @@ def feed_timestamp_text(c: ColumnLike) -> Column:
     p = _parts(text, r"[+-]\d{2}:\d{2}$")
     offset = p["offset"]
     offset_ok = (offset == "") | (
-        (F.substring(offset, 2, 2).cast("int") <= 23) & (F.substring(offset, 5, 2).cast("int") <= 59)
+        (F.substring(offset, 2, 2).try_cast("int") <= 23) & (F.substring(offset, 5, 2).try_cast("int") <= 59)
     )
     real_date = F.try_make_timestamp(p["year"], p["month"], p["day"], F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     valid = text.rlike(_FEED_ISO) & real_date.isNotNull() & _clock_ok(p) & offset_ok
@@ -117,7 +117,7 @@ def feed_timestamp_text(c: ColumnLike) -> Column:
 
 
 def _epoch_text(seconds: Column, micros_of_second: Column | None) -> Column:
-    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    day = F.date_from_unix_date(F.floor(seconds / 86400).try_cast("int")).cast("string")
     of_day = F.pmod(seconds, F.lit(86400))
     clock = F.concat_ws(
         ":",
@@ -150,7 +150,7 @@ def epoch_seconds_text(c: ColumnLike) -> Column:
 
 def utc_date(c: ColumnLike) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / _MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / _MICROS_PER_DAY).try_cast("int"))
 
 
 def utc_instant(day: date, at: time = time(12, 0)) -> datetime:

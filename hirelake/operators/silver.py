@@ -94,3 +94,6 @@ def silver_merge(current: DataFrame, incoming: DataFrame, snapshot_date: date, r
             for c in SILVER_COLUMNS
         ]
     )
+
+
+DROP_MISSING_ID_SQL = "SELECT * FROM bronze_postings WHERE source_job_id IS NOT NULL AND source_job_id <> ''"

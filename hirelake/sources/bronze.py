@@ -177,3 +177,8 @@ def read_bronze(spark: SparkSession, uri: str) -> DataFrame:
     return parsed.where(is_object(F.col("_parsed"))).select(
         "source_path", F.col("ingest_date").alias("date_path"), *_typed_fields(F.col("_parsed"))
     )
+
+
+BRONZE_WINDOW_SQL = """
+SELECT * FROM bronze_postings WHERE ingest_date BETWEEN DATE '2025-04-29' - INTERVAL 29 DAY AND DATE '2025-04-29'
+"""

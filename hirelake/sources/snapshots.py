@@ -68,3 +68,8 @@ def mark_completed(spark: SparkSession, uri: str, dates: list[date]) -> None:
         return
     marks = spark.createDataFrame([(d,) for d in dates], f"{PARTITION} date")
     snapshot_write(marks.withColumn("done", F.lit(True)), f"{uri.rstrip('/')}/{_COMPLETED}")
+
+
+SNAPSHOT_READ_SQL = "SELECT * FROM silver_jobs WHERE snapshot_date = DATE '2025-04-14'"
+
+SNAPSHOT_WRITE_SQL = "SELECT * FROM silver_jobs"
