@@ -25,133 +25,130 @@ from hirelake.schemas import GLOBAL_FEED
 
 _ELEMENT = "_element"
 
-
-def _hint() -> Column:
-    """The board's company hint when it is neither NULL nor ""."""
-    return F.nullif(F.col("company"), F.lit(""))
-
-
-def _greenhouse(e: Column) -> dict[str, Column]:
-    location = J.text(e, "$.location.name")
-    return {
-        "postings": F.try_variant_get(J.parse("body"), "$.jobs", "array<variant>"),
-        "board_token": F.col("token"),
-        "company": F.coalesce(J.nonempty_text(e, "$.company_name"), _hint(), F.col("token")),
-        "title": J.nonempty_text(e, "$.title"),
-        "location": location,
-        "remote": remote_flag(location),
-        "plain": F.lit(None).cast("string"),
-        "markup": J.text(e, "$.content"),
-        "apply_url": J.nonempty_text(e, "$.absolute_url"),
-        "posted_at": feed_timestamp_text(J.first_text(e, "$.updated_at", "$.first_published")),
-    }
-
-
-def _lever(e: Column) -> dict[str, Column]:
-    location = J.text(e, "$.categories.location")
-    workplace = F.coalesce(F.lower(J.text(e, "$.workplaceType")) == "remote", F.lit(False))
-    return {
-        "postings": F.try_variant_get(J.parse("body"), "$", "array<variant>"),
-        "board_token": F.col("token"),
-        "company": F.coalesce(_hint(), F.col("token")),
-        "title": J.nonempty_text(e, "$.text"),
-        "location": location,
-        "remote": workplace | remote_flag(location, J.text(e, "$.categories.commitment")),
-        "plain": J.nonempty_text(e, "$.descriptionPlain"),
-        "markup": J.text(e, "$.description"),
-        "apply_url": J.first_text(e, "$.hostedUrl", "$.applyUrl"),
-        "posted_at": epoch_millis_text(J.integer(e, "$.createdAt")),
-    }
-
-
-def _ashby(e: Column) -> dict[str, Column]:
-    return {
-        "postings": F.try_variant_get(J.parse("body"), "$.jobs", "array<variant>"),
-        "board_token": F.col("token"),
-        "company": F.coalesce(_hint(), F.col("token")),
-        "title": J.nonempty_text(e, "$.title"),
-        "location": J.text(e, "$.location"),
-        "remote": J.is_true(e, "$.isRemote"),
-        "plain": J.nonempty_text(e, "$.descriptionPlain"),
-        "markup": J.text(e, "$.descriptionHtml"),
-        "apply_url": J.first_text(e, "$.jobUrl", "$.applyUrl"),
-        "posted_at": feed_timestamp_text(J.text(e, "$.publishedAt")),
-    }
-
-
-def _arbeitnow(e: Column) -> dict[str, Column]:
-    return {
-        "postings": F.try_variant_get(J.parse("body"), "$.data", "array<variant>"),
-        "board_token": F.lit(GLOBAL_FEED),
-        "company": F.coalesce(J.nonempty_text(e, "$.company_name"), F.lit(GLOBAL_FEED)),
-        "title": J.nonempty_text(e, "$.title"),
-        "location": J.text(e, "$.location"),
-        "remote": J.is_true(e, "$.remote"),
-        "plain": F.lit(None).cast("string"),
-        "markup": J.text(e, "$.description"),
-        "apply_url": J.nonempty_text(e, "$.url"),
-        "posted_at": epoch_seconds_text(J.integer(e, "$.created_at")),
-    }
-
-
-# Per feed format: the id key and the Bronze columns of one posting element.
-_FORMATS = {
-    "greenhouse": ("$.id", _greenhouse),
-    "lever": ("$.id", _lever),
-    "ashby": ("$.id", _ashby),
-    GLOBAL_FEED: ("$.slug", _arbeitnow),
+# Text fields read from posting elements, by column name and JSON path. A field
+# counts only when it is a JSON string; each format uses its own subset.
+_TEXT_FIELDS = {
+    "_title": "$.title", "_text": "$.text", "_company_name": "$.company_name",
+    "_location_name": "$.location.name", "_location": "$.location",
+    "_category_location": "$.categories.location", "_category_commitment": "$.categories.commitment",
+    "_workplace": "$.workplaceType", "_plain": "$.descriptionPlain", "_content": "$.content",
+    "_description": "$.description", "_description_html": "$.descriptionHtml",
+    "_absolute_url": "$.absolute_url", "_hosted_url": "$.hostedUrl", "_apply_url": "$.applyUrl",
+    "_job_url": "$.jobUrl", "_url": "$.url", "_updated_at": "$.updated_at",
+    "_first_published": "$.first_published", "_published_at": "$.publishedAt",
 }
 
 
-def flatten_source(pages: DataFrame, source: str, *carry: str) -> DataFrame:
-    """Bronze rows of the pages of one feed format.
+def _by_source(**branches: Column) -> Column:
+    """CASE source WHEN name THEN branch ... END; NULL for other sources."""
+    result = None
+    for name, value in branches.items():
+        condition = F.col("source") == name
+        result = F.when(condition, value) if result is None else result.when(condition, value)
+    return result
+
+
+def _postings(payload: Column) -> Column:
+    """The posting array of each format; NULL when the body has none."""
+    jobs = F.try_variant_get(payload, "$.jobs", "array<variant>")
+    return _by_source(
+        greenhouse=jobs,
+        lever=F.try_variant_get(payload, "$", "array<variant>"),
+        ashby=jobs,
+        arbeitnow=F.try_variant_get(payload, "$.data", "array<variant>"),
+    )
+
+
+def _given(name: str) -> Column:
+    """A text field that counts in an "a, else b" chain: neither NULL nor ""."""
+    return F.nullif(F.col(name), F.lit(""))
+
+
+def _bronze_columns() -> list[Column]:
+    """Bronze columns of one element, per format, from the typed fields."""
+    token = F.col("token")
+    hint = F.nullif(F.col("company"), F.lit(""))
+    plain = _by_source(lever=_given("_plain"), ashby=_given("_plain"))
+    markup = _by_source(
+        greenhouse=F.col("_content"), lever=F.col("_description"),
+        ashby=F.col("_description_html"), arbeitnow=F.col("_description"),
+    )
+    workplace_remote = F.coalesce(F.lower("_workplace") == "remote", F.lit(False))
+    return [
+        F.when(F.col("source") == GLOBAL_FEED, F.lit(GLOBAL_FEED)).otherwise(token).alias("board_token"),
+        "source_job_id",
+        _by_source(
+            greenhouse=F.coalesce(_given("_company_name"), hint, token),
+            lever=F.coalesce(hint, token),
+            ashby=F.coalesce(hint, token),
+            arbeitnow=F.coalesce(_given("_company_name"), F.lit(GLOBAL_FEED)),
+        ).alias("company"),
+        F.coalesce(
+            _by_source(greenhouse=_given("_title"), lever=_given("_text"), ashby=_given("_title"),
+                       arbeitnow=_given("_title")),
+            F.lit(""),
+        ).alias("title"),
+        _by_source(
+            greenhouse=F.col("_location_name"), lever=F.col("_category_location"),
+            ashby=F.col("_location"), arbeitnow=F.col("_location"),
+        ).alias("location"),
+        _by_source(
+            greenhouse=remote_flag("_location_name"),
+            lever=workplace_remote | remote_flag("_category_location", "_category_commitment"),
+            ashby=F.col("_is_remote"),
+            arbeitnow=F.col("_remote"),
+        ).alias("remote"),
+        F.coalesce(plain, html_to_text(F.when(plain.isNull(), markup))).alias("description"),
+        F.coalesce(
+            _by_source(
+                greenhouse=_given("_absolute_url"),
+                lever=F.coalesce(_given("_hosted_url"), _given("_apply_url")),
+                ashby=F.coalesce(_given("_job_url"), _given("_apply_url")),
+                arbeitnow=_given("_url"),
+            ),
+            F.lit(""),
+        ).alias("apply_url"),
+        _by_source(
+            greenhouse=feed_timestamp_text(F.coalesce(_given("_updated_at"), _given("_first_published"))),
+            lever=epoch_millis_text("_created_millis"),
+            ashby=feed_timestamp_text("_published_at"),
+            arbeitnow=epoch_seconds_text("_created_seconds"),
+        ).alias("posted_at"),
+        "raw_json",
+    ]
+
+
+def flatten_pages(pages: DataFrame, *carry: str) -> DataFrame:
+    """Bronze rows of saved pages of every feed format, repeats kept.
 
     ``pages`` needs ``fetch_id, source, token, company, body``; columns in
     ``carry`` pass through. One row per posting element that is an object with
     a usable id (a JSON string other than "" or a number), keyed by
-    ``(fetch_id, idx)`` with ``idx`` the element's 0-based position.
+    ``(fetch_id, idx)`` with ``idx`` the element's 0-based position. Every body
+    is parsed once, in one pass over the pages whatever their format.
     """
-    id_path, build = _FORMATS[source]
     element = F.col(_ELEMENT)
-    spec = build(element)
-    elements = pages.where(F.col("source") == source).select(
-        "fetch_id", "token", "company", *carry,
-        F.posexplode(spec["postings"]).alias("idx", _ELEMENT),
+    elements = pages.select(
+        "fetch_id", "source", "token", "company", *carry,
+        F.posexplode(_postings(J.parse("body"))).alias("idx", _ELEMENT),
     )
-    with_id = elements.withColumn("source_job_id", J.identifier(element, id_path)).where(
-        F.col("source_job_id").isNotNull() & (F.col("source_job_id") != "")
-    )
-    description = F.coalesce(spec["plain"], html_to_text(F.when(spec["plain"].isNull(), spec["markup"])))
-    return with_id.select(
-        "fetch_id",
-        F.col("idx").cast("int").alias("idx"),
-        *carry,
-        F.lit(source).alias("source"),
-        spec["board_token"].alias("board_token"),
-        "source_job_id",
-        spec["company"].alias("company"),
-        F.coalesce(spec["title"], F.lit("")).alias("title"),
-        spec["location"].alias("location"),
-        spec["remote"].alias("remote"),
-        description.alias("description"),
-        F.coalesce(spec["apply_url"], F.lit("")).alias("apply_url"),
-        spec["posted_at"].alias("posted_at"),
+    typed = elements.select(
+        "fetch_id", F.col("idx").cast("int").alias("idx"), "source", "token", "company", *carry,
+        F.when(F.col("source") == GLOBAL_FEED, J.identifier(element, "$.slug"))
+        .otherwise(J.identifier(element, "$.id")).alias("source_job_id"),
+        *[J.text(element, path).alias(name) for name, path in _TEXT_FIELDS.items()],
+        J.is_true(element, "$.isRemote").alias("_is_remote"),
+        J.is_true(element, "$.remote").alias("_remote"),
+        J.integer(element, "$.createdAt").alias("_created_millis"),
+        J.integer(element, "$.created_at").alias("_created_seconds"),
         J.to_text(element).alias("raw_json"),
-    )
+    ).where(F.col("source_job_id").isNotNull() & (F.col("source_job_id") != ""))
+    return typed.select("fetch_id", "idx", *carry, "source", *_bronze_columns())
 
 
-def flatten_pages(pages: DataFrame, *carry: str) -> DataFrame:
-    """Bronze rows of saved pages of every feed format, stacked with repeats kept.
-
-    Each format reads only its own pages, so every body is parsed once; the
-    shared upstream (scan, dedup shuffle) is planned once and reused by all
-    four branches.
-    """
-    parts = [flatten_source(pages, source, *carry) for source in _FORMATS]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+def flatten_source(pages: DataFrame, source: str, *carry: str) -> DataFrame:
+    """Bronze rows of the pages of one feed format."""
+    return flatten_pages(pages.where(F.col("source") == source), *carry)
 
 
 def usable_pages(pages: DataFrame, source: str) -> DataFrame:
