@@ -12,13 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, time, timedelta
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.gold import demand_by_role, fact_rows, posting_roles
 from hirelake.operators.silver import drop_missing_id, latest_per_posting, silver_merge, silver_types, snapshot_stamp
 from hirelake.functions import content_hash, posting_id, utc_instant
+from hirelake.session import checkpoint_root
 from hirelake.schemas import DEMAND_COLUMNS, SILVER_COLUMNS, STAMPED_COLUMNS
 from hirelake.sources import bronze as B
 from hirelake.sources.catalog import gold_register, partition_rows
@@ -134,12 +134,14 @@ def land_bronze(boards: DataFrame, pages: DataFrame, bronze_uri: str, run_id: in
     if run_id is None:
         run_id = pages.select(F.max("run_id")).first()[0]
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
+    checkpoint_root(pages.sparkSession)
+    # Materialise the run's rows once in the shared checkpoint folder: the
+    # emptiness check, the write and the returned rows all read that copy.
     rows = union_feeds(registry, run_pages).select(
         "ingest_date", "source", "board_token", "source_job_id", "company", "title", "location",
         "remote", "description", "apply_url", "posted_at", "raw_json",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     if rows.isEmpty():
-        rows.unpersist()
         raise NoPostingsError(f"ingest run {run_id} yielded no postings")
     B.bronze_write(rows, bronze_uri)
     return rows, ingest_counts(registry, run_pages)

@@ -26,7 +26,20 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructTy
     )
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(result: DataFrame, mode: str, sink, checkpoint: str) -> None:
+    """Run a streaming query over everything available, then stop.
+
+    State lives in RocksDB (off the JVM heap) instead of the default in-memory
+    store, unless the session names another store; it is kept in
+    ``checkpoint`` with the stream's progress.
+    """
+    spark = result.sparkSession
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(_STATE_STORE, None) or "HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
     query = (
         result.writeStream.outputMode(mode)
         .foreachBatch(sink)
