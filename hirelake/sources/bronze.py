@@ -58,15 +58,15 @@ def has_source_id(bronze: DataFrame) -> Column:
     return F.col("source_job_id").isNotNull() & (F.col("source_job_id") != "")
 
 
-def reject_reason(line: Column) -> Column:
+def reject_reason(parsed: Column, line: Column) -> Column:
     """Why a line cannot become a Silver row, NULL when it can: ``blank``,
     ``invalid_json``, ``not_object`` (valid JSON but not an object, null
     included) or ``missing_id`` (source_job_id NULL or ""), first that applies.
 
-    A line that parses as an object is valid JSON, so the stricter validity
-    check only runs on the few lines that are not objects.
+    ``parsed`` is the line under :func:`parse_line`. A line that parses as an
+    object is valid JSON, so the stricter validity check only runs on the few
+    lines that are not objects.
     """
-    parsed = parse_line(line)
     source_id = parsed["source_job_id"]
     return (
         F.when(line.isNull() | line.rlike(_BLANK), F.lit("blank"))
@@ -78,8 +78,9 @@ def reject_reason(line: Column) -> Column:
 
 def bronze_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become Silver rows, with the reason (quarantine rows)."""
+    parsed = lines.select("line_id", "file_path", "line_no", "line", parse_line(F.col("line")).alias("_parsed"))
     return (
-        lines.select("line_id", "file_path", "line_no", reject_reason(F.col("line")).alias("reason"))
+        parsed.select("line_id", "file_path", "line_no", reject_reason(F.col("_parsed"), F.col("line")).alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

@@ -185,16 +185,21 @@ def raw_json_fields(bronze: DataFrame) -> DataFrame:
     ``raw_id`` is ``id`` (or ``slug`` when there is no ``id`` key) as text;
     ``raw_title`` is ``title`` (else ``text``) when a JSON string; ``raw_remote``
     is true only for a literal ``true`` under ``isRemote`` (else ``remote``).
-    All three are NULL when the raw JSON is not an object.
+    All three are NULL when the raw JSON is not an object. The JSON is parsed
+    once into a column that every field then reads.
     """
-    value = J.parse("raw_json")
-    is_object = F.col("raw_json").rlike(r"^[ \t\n\r]*\{") & value.isNotNull()
-    has_id = J.at(value, "$.id").isNotNull()
-    has_flag = J.at(value, "$.isRemote").isNotNull()
-    raw_id = F.when(has_id, J.identifier(value, "$.id")).otherwise(J.identifier(value, "$.slug"))
+    parsed = bronze.select(
+        "source", "source_job_id", "ingest_date",
+        F.when(F.col("raw_json").rlike(r"^[ \t\n\r]*\{"), J.parse("raw_json")).alias("_value"),
+    )
+    value = F.col("_value")
+    raw_id = F.when(J.at(value, "$.id").isNotNull(), J.identifier(value, "$.id")).otherwise(
+        J.identifier(value, "$.slug"))
     raw_title = F.coalesce(J.text(value, "$.title"), J.text(value, "$.text"))
-    raw_remote = F.when(has_flag, J.is_true(value, "$.isRemote")).otherwise(J.is_true(value, "$.remote"))
-    return bronze.select(
+    raw_remote = F.when(J.at(value, "$.isRemote").isNotNull(), J.is_true(value, "$.isRemote")).otherwise(
+        J.is_true(value, "$.remote"))
+    is_object = value.isNotNull()
+    return parsed.select(
         "source", "source_job_id", "ingest_date",
         F.when(is_object, raw_id).alias("raw_id"),
         F.when(is_object, raw_title).alias("raw_title"),
