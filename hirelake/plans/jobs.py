@@ -206,7 +206,7 @@ def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
         earliest = pending[0] - timedelta(days=window_days - 1)
         source = bronze.where(F.col("ingest_date").between(F.lit(earliest), F.lit(pending[-1])))
         stamped = _stamp_for_dates(source, pending, window_days)
-        snapshot_write(latest_per_posting(stamped), silver_uri)
+        snapshot_write(latest_per_posting(stamped), silver_uri, rebalance=True)
         mark_completed(spark, silver_uri, pending)
     table = snapshot_table(spark, silver_uri)
     return table.where(F.col("snapshot_date").isin(*wanted)).select(*SILVER_COLUMNS)
@@ -259,7 +259,7 @@ def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri
     pending = [d for d in all_dates if d not in done]
     if pending:
         fact = fact_rows(silver.where(F.col("snapshot_date").isin(*pending)))
-        snapshot_write(fact, fact_uri)
+        snapshot_write(fact, fact_uri, rebalance=True)
         stored = snapshot_table(spark, fact_uri).where(F.col("snapshot_date").isin(*pending))
         snapshot_write(demand_by_role(posting_roles(stored, rules)).select(*DEMAND_COLUMNS), demand_uri)
         mark_completed(spark, fact_uri, pending)

@@ -134,7 +134,9 @@ def bronze_write(bronze: DataFrame, uri: str, day: str = "ingest_date") -> None:
     """Write Bronze rows as UTF-8 NDJSON under ``uri/source=S/date=D/``.
 
     ``source`` is both in the body and in the path. Only the (source, day)
-    folders present in ``bronze`` are replaced; every other folder stays.
+    folders present in ``bronze`` are replaced; every other folder stays. Rows
+    are rebalanced on the folder keys first, so each folder gets a few files of
+    sensible size and a very large folder is split by adaptive execution.
     """
     out = bronze.select(
         bronze_lines_json(bronze).alias("value"),
@@ -143,6 +145,7 @@ def bronze_write(bronze: DataFrame, uri: str, day: str = "ingest_date") -> None:
     )
     (
         out.withColumnsRenamed({"_source": "source", "_date": "date"})
+        .hint("rebalance", "source", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("source", "date")

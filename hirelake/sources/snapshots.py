@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 PARTITION = "snapshot_date"
 
 
-def snapshot_write(df: DataFrame, uri: str, partition: str = PARTITION) -> None:
+def snapshot_write(df: DataFrame, uri: str, partition: str = PARTITION, rebalance: bool = False) -> None:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions
-    it holds. Writing no rows for a date leaves that date's partition as it was."""
+    it holds. Writing no rows for a date leaves that date's partition as it was.
+
+    With ``rebalance`` (for writes spanning many dates) rows are first
+    rebalanced on the partition column: adaptive execution then gives each date
+    a few files of sensible size and splits a date that is much larger than the
+    others, instead of every task writing a small file for every date.
+    """
+    if rebalance:
+        df = df.hint("rebalance", partition)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
