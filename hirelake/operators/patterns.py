@@ -58,3 +58,6 @@ def _gram_join(rows: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
     )
     short_matches = rows.join(F.broadcast(short_patterns), F.col(text).contains(F.col("pattern")))
     return long_matches.unionByName(short_matches)
+
+
+ROLE_PATTERNS_SQL = "SELECT DISTINCT role, pattern FROM role_rules WHERE pattern IS NOT NULL"

@@ -27,7 +27,8 @@ from hirelake.functions import (
 from hirelake.operators import duplicates, gold, graph, history, silver
 from hirelake.plans import jobs
 from hirelake.plans import reports as R
-from hirelake.schemas import DEMAND_COLUMNS, FACT_COLUMNS, SILVER_COLUMNS
+from hirelake.operators.patterns import distinct_patterns
+from hirelake.schemas import BRONZE_FIELDS, DEMAND_COLUMNS, FACT_COLUMNS, SILVER_COLUMNS
 from hirelake.sources import bronze as B
 from hirelake.sources import feeds, pages, registry
 from hirelake.sources.snapshots import snapshot_read as read_one, snapshot_table, snapshot_write
@@ -189,6 +190,10 @@ def demand_by_role(spark: SparkSession, folder: str) -> DataFrame:
     return gold.demand_by_role(gold.posting_roles(fact, rules)).select("snapshot_date", "role", "job_count")
 
 
+def role_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_patterns(_one(spark, folder, "role_rules"))
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return R.latest_snapshot(_one(spark, folder, "fact_postings"))
 
@@ -391,6 +396,12 @@ def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bronze_records(spark: SparkSession, folder: str) -> DataFrame:
+    boards, feed_pages = _tables(spark, folder, "boards", "feed_pages")
+    rows = jobs.union_feeds(registry.board_registry(boards), feed_pages)
+    return rows.select("ingest_date", *BRONZE_FIELDS)
+
+
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     boards, feed_pages = _tables(spark, folder, "boards", "feed_pages")
     return jobs.ingest_counts(registry.board_registry(boards), feed_pages)

@@ -99,14 +99,17 @@ def test_global_feed_paging(spark):
         _page(8, 2, 1, "greenhouse", 1, '{"jobs":[{"id": 12.0, "title": "Data Engineer"}]}'),
         _page(8, 2, 1, "greenhouse", 1, '{"jobs":[{"id": 12.0, "title": "Data Engineer"}]}'),
         _page(9, 3, 1, "greenhouse", 1, '{"jobs":[{"id": 1}'),
+        _page(10, 1, 2, "lever", 1, '[{"id": "l1", "text": "Backend Engineer"}]'),
+        _page(11, 2, 3, "arbeitnow", 1, '[{"slug": "x"}]'),
     ]
     feed_pages = spark.createDataFrame(rows, PAGE_SCHEMA)
-    boards = spark.createDataFrame([(0, "arbeitnow", "arbeitnow", None), (1, "greenhouse", "acme", None)],
+    boards = spark.createDataFrame([(0, "arbeitnow", "arbeitnow", None), (1, "greenhouse", "acme", None),
+                                    (2, "lever", "beta", None), (3, "arbeitnow", "arbeitnow", None)],
                                    "pos bigint, source string, token string, company string")
     used = {(r.run_id, r.pos): sorted(r.pages) for r in
             pages.feed_fetch(boards, feed_pages).groupBy("run_id", "pos")
             .agg({"page": "collect_list"}).withColumnRenamed("collect_list(page)", "pages").collect()}
-    assert used == {(1, 0): [1, 2], (3, 0): [1], (2, 1): [1]}
+    assert used == {(1, 0): [1, 2], (3, 0): [1], (2, 1): [1], (1, 2): [1]}
     counts = {(r.run_id, r.level, r.pos): (r.postings, r.failed_boards)
               for r in jobs.ingest_counts(boards, feed_pages).collect()}
     assert counts[(1, "board", 0)] == (2, 0)
@@ -114,8 +117,8 @@ def test_global_feed_paging(spark):
     assert counts[(2, "board", 1)] == (1, 0)
     assert counts[(3, "board", 1)] == (0, 1)
     assert counts[(2, "all", None)] == (1, 1)
-    flat = jobs.union_feeds(boards, feed_pages).where("source = 'greenhouse'").collect()
-    assert [r.source_job_id for r in flat] == ["12"]
+    flat = jobs.union_feeds(boards, feed_pages).collect()
+    assert sorted(r.source_job_id for r in flat) == ["12", "a1", "a2", "a6", "l1"]
 
 
 def test_union_feeds_counts_match_plain_python(spark, small):

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 from conftest import data_folder
 from hirelake.functions import keys, text
-from hirelake.operators import duplicates, gold, history, silver
+from hirelake.operators import duplicates, gold, history, patterns, silver
 from hirelake.plans import entries as E
 from hirelake.plans import reports as R
 from hirelake.sources import bronze, registry, snapshots
@@ -54,6 +54,7 @@ PAIRS = {
     "bronze_window": (E.bronze_window, bronze.BRONZE_WINDOW_SQL),
     "snapshot_read": (E.snapshot_read, snapshots.SNAPSHOT_READ_SQL),
     "snapshot_write": (E.snapshot_write_read, snapshots.SNAPSHOT_WRITE_SQL),
+    "role_patterns": (E.role_patterns, patterns.ROLE_PATTERNS_SQL),
 }
 
 
