@@ -57,11 +57,16 @@ def ingest_counts(boards: DataFrame, pages: DataFrame) -> DataFrame:
     with failed boards counted.
 
     Every registry board appears for every run (zero when it failed or was
-    empty). Runs are few (one per ingest), so the run list is broadcast against
-    the registry; the counting itself is a rollup over board-runs.
+    empty), so the result has one row per board and run by definition. The
+    smaller of the two lists (counted first) is broadcast to build those rows;
+    the counting itself is a rollup over board-runs.
     """
     runs = pages.select("run_id").distinct()
-    board_runs = boards.select("pos", "source", "token").crossJoin(F.broadcast(runs))
+    registry = boards.select("pos", "source", "token")
+    if runs.count() <= registry.count():
+        board_runs = registry.crossJoin(F.broadcast(runs))
+    else:
+        board_runs = F.broadcast(registry).crossJoin(runs)
     outcomes = board_run_outcomes(boards, pages)
     landed = (
         flatten_pages(feed_fetch(boards, pages), "run_id", "pos")

@@ -98,30 +98,31 @@ def bronze_window(bronze: DataFrame, as_of: date, days: int = 30, column: str =
 def bronze_quality(bronze: DataFrame) -> DataFrame:
     """Data-quality profile of typed Bronze rows per (source, ingest_date).
 
-    Repeated rows are counted through a SHA-256 digest of each row's JSON form,
-    so only 32-byte digests travel to the distinct count, not whole rows.
+    Rows are first grouped by a SHA-256 digest of their JSON form: identical
+    rows collapse map-side, and since they agree on every flag, each flag
+    counts once per digest times its multiplicity. The second level sums per
+    (source, day) and counts digests for the distinct rows. Only digests and
+    flags travel, never whole rows.
     """
     digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in bronze.columns]), {"ignoreNullFields": "false"}), 256)
     posted = F.col("posted_at")
-    metrics = bronze.select(
-        "source", "ingest_date",
-        (F.col("source_job_id").isNull() | (F.col("source_job_id") == "")).alias("_missing_id"),
-        posted.isNull().alias("_null_posted"),
-        (posted.isNotNull() & lenient_timestamp(posted).isNull()).alias("_bad_posted"),
-        F.col("remote").isNull().alias("_null_remote"),
-        (F.trim("title") == "").alias("_blank_title"),
-        (utc_date("written_at") > F.col("ingest_date")).alias("_late"),
-        digest.alias("_digest"),
+    flags = {
+        "missing_id": F.col("source_job_id").isNull() | (F.col("source_job_id") == ""),
+        "null_posted": posted.isNull(),
+        "bad_posted": posted.isNotNull() & lenient_timestamp(posted).isNull(),
+        "null_remote": F.col("remote").isNull(),
+        "blank_title": F.coalesce(F.trim("title") == "", F.lit(False)),
+        "late_rows": F.coalesce(utc_date("written_at") > F.col("ingest_date"), F.lit(False)),
+    }
+    per_row = bronze.select("source", "ingest_date", digest.alias("_digest"),
+                            *[flag.cast("long").alias(name) for name, flag in flags.items()])
+    per_digest = per_row.groupBy("source", "ingest_date", "_digest").agg(
+        F.count("*").alias("_copies"), *[F.max(name).alias(name) for name in flags]
     )
-    return metrics.groupBy("source", "ingest_date").agg(
-        F.count("*").alias("rows"),
-        F.count_if("_missing_id").alias("missing_id"),
-        F.count_if("_null_posted").alias("null_posted"),
-        F.count_if("_bad_posted").alias("bad_posted"),
-        F.count_if("_null_remote").alias("null_remote"),
-        F.count_if("_blank_title").alias("blank_title"),
-        F.count_if("_late").alias("late_rows"),
-        (F.count("*") - F.count_distinct("_digest")).alias("repeated_rows"),
+    return per_digest.groupBy("source", "ingest_date").agg(
+        F.sum("_copies").alias("rows"),
+        *[F.sum(F.col(name) * F.col("_copies")).alias(name) for name in flags],
+        (F.sum("_copies") - F.count("*")).alias("repeated_rows"),
     )
 
 

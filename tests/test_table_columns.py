@@ -54,9 +54,11 @@ def test_json_fields_on_bronze(spark, scale):
     assert got == want
 
 
-def test_bronze_quality_counts(spark, small):
-    got = {(r.source, r.ingest_date): r for r in E.bronze_quality(spark, small).collect()}
-    rows = plain.table(small, "bronze_postings")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_bronze_quality_counts(spark, scale):
+    folder = data_folder(scale)
+    got = {(r.source, r.ingest_date): r for r in E.bronze_quality(spark, folder).collect()}
+    rows = plain.table(folder, "bronze_postings")
     groups = {}
     for r in rows:
         groups.setdefault((r["source"], r["ingest_date"]), []).append(r)
