@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import html
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,11 @@ _WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 _TAG = r"<[^>]+>"
 
 
+# Ship this module's UDF to executors by value, so workers need no copy of
+# the package on their path; the function itself only needs html and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _decode_entities(values: pd.Series) -> pd.Series:
     """Decode every HTML character reference (named, decimal, hex) once."""

@@ -140,3 +140,18 @@ def test_json_text_and_flags(spark):
     )
     rows = df.select(J.text(J.parse("b"), "$.t"), J.is_true(J.parse("b"), "$.f")).collect()
     assert [tuple(r) for r in rows] == [(None, True), (None, False), ("x", False), (None, False)]
+
+
+def test_gram_join_matches_broadcast_join(spark, small):
+    from hirelake.operators.patterns import contains_join, distinct_patterns
+
+    fact = spark.read.parquet(f"{small}/fact_postings.parquet").select("job_id", "title_lower")
+    extra = spark.createDataFrame([("Short", "qa"), ("Empty", ""), ("Odd", "engineer ")],
+                                  "role string, pattern string")
+    rules = distinct_patterns(spark.read.parquet(f"{small}/role_rules.parquet").unionByName(extra))
+    broadcast = contains_join(fact, "title_lower", rules)
+    grams = contains_join(fact, "title_lower", rules, broadcast_limit=0)
+    columns = ["job_id", "title_lower", "role", "pattern"]
+    assert sorted(map(tuple, grams.select(*columns).collect())) == sorted(
+        map(tuple, broadcast.select(*columns).collect()))
+    assert broadcast.count() > 0
