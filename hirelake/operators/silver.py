@@ -53,7 +53,13 @@ def latest_per_posting(stamped: DataFrame) -> DataFrame:
     return first_per_key(stamped, ["snapshot_date", "job_id"], latest_version_order()).select(*SILVER_COLUMNS)
 
 
-def silver_merge(current: DataFrame, incoming: DataFrame, snapshot_date: date, run_time: datetime) -> DataFrame:
+# Largest number of arriving posting ids broadcast to split the current
+# snapshot without shuffling it (about 100 bytes each once broadcast).
+BROADCAST_ID_LIMIT = 1_000_000
+
+
+def silver_merge(current: DataFrame, incoming: DataFrame, snapshot_date: date, run_time: datetime,
+                 broadcast_limit: int = BROADCAST_ID_LIMIT) -> DataFrame:
     """Upsert stamped ``incoming`` rows (one landing day) into ``current``
     Silver rows (one snapshot) by ``job_id``.
 
@@ -61,9 +67,28 @@ def silver_merge(current: DataFrame, incoming: DataFrame, snapshot_date: date, r
     and among incoming rows ties follow ``latest_version_order``. ``last_seen_at``
     becomes ``run_time`` for ids that arrived, ``first_seen_at`` is kept from the
     current row when there is one, and ids that did not arrive keep their
-    ``is_active``. Both sides meet in one shuffle on ``job_id``; each id holds
-    one current row plus that day's arrivals.
+    ``is_active``; every row takes ``snapshot_date``.
+
+    A landing day touches a small part of the snapshot. When its distinct ids
+    (counted first) fit the broadcast limit, they are broadcast: current rows
+    they do not name pass through without any shuffle, and only the touched
+    rows meet the arrivals in a shuffle on ``job_id``. Past the limit, both
+    sides meet in one shuffle.
     """
+    arrived = incoming.select("job_id").distinct()
+    if arrived.count() > broadcast_limit:
+        return _merge_rows(current, incoming, snapshot_date, run_time)
+    ids = F.broadcast(arrived)
+    untouched = current.join(ids, "job_id", "left_anti").select(
+        *[F.lit(snapshot_date).alias(c) if c == "snapshot_date" else F.col(c) for c in SILVER_COLUMNS]
+    )
+    touched = current.join(ids, "job_id", "left_semi")
+    return untouched.unionByName(_merge_rows(touched, incoming, snapshot_date, run_time))
+
+
+def _merge_rows(current: DataFrame, incoming: DataFrame, snapshot_date: date, run_time: datetime) -> DataFrame:
+    """The merge itself: both sides in one shuffle on ``job_id``; each id
+    holds its current row plus that day's arrivals."""
     current_rows = current.select(
         *[c for c in SILVER_COLUMNS if c != "snapshot_date"],
         F.lit(None).cast("date").alias("ingest_date"),

@@ -161,6 +161,8 @@ def test_silver_merge_rules(spark):
               F.lit(run).alias("last_seen_at"), F.lit(True).alias("is_active"), "description", "ingest_date",
               F.lit(dt.date(2024, 1, 3)).alias("snapshot_date"))
     merged = {r.job_id: r for r in silver.silver_merge(current, incoming, dt.date(2024, 1, 3), run).collect()}
+    shuffled = silver.silver_merge(current, incoming, dt.date(2024, 1, 3), run, broadcast_limit=0)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, merged.values()))
     assert sorted(merged) == ["fresh", "kept", "newer_current", "tie"]
     assert merged["kept"].is_active is False and merged["kept"].last_seen_at.replace(tzinfo=UTC) == old
     assert merged["newer_current"].title == "t"
@@ -182,3 +184,38 @@ def test_silver_backfill_equals_one_snapshot_at_a_time(spark, small, tmp_path):
             day, dt.time(12), tzinfo=UTC)))
         assert sorted(map(tuple, result.where(F.col("snapshot_date") == day).collect())) == sorted(
             map(tuple, one.collect()))
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_silver_merge_on_tables_matches_plain_python(spark, scale, tmp_path):
+    folder = data_folder(scale)
+    day = E.SNAPSHOT_DATE
+    run = dt.datetime.combine(day, dt.time(12), tzinfo=UTC)
+    silver_df = spark.read.parquet(f"{folder}/silver_jobs.parquet")
+    bronze_df = spark.read.parquet(f"{folder}/bronze_postings.parquet")
+    got = {r.job_id: r.asDict() for r in jobs.silver_merge_job(silver_df, bronze_df, day, str(tmp_path)).collect()}
+    silver_rows = plain.table(folder, "silver_jobs")
+    newest = max(r["snapshot_date"] for r in silver_rows)
+    current = {r["job_id"]: r for r in silver_rows if r["snapshot_date"] == newest}
+    arrived = plain.latest_per_posting(plain.table(folder, "bronze_postings"), day, day)
+    assert got.keys() == current.keys() | arrived.keys()
+
+    def instant(value):
+        return value.astimezone(UTC) if value is not None and value.tzinfo else (
+            value.replace(tzinfo=UTC) if value is not None else None)
+
+    for job_id, row in got.items():
+        old, new = current.get(job_id), arrived.get(job_id)
+        if new is None:
+            winner = old
+        elif old is None:
+            winner = new
+        else:
+            old_posted, new_posted = instant(old["posted_at"]), new["posted_at"]
+            keep_old = old_posted is not None and (new_posted is None or old_posted > new_posted)
+            winner = old if keep_old else new
+        assert row["title"] == winner["title"] and row["description"] == winner["description"], job_id
+        assert instant(row["last_seen_at"]) == (run if new is not None else instant(old["last_seen_at"]))
+        assert instant(row["first_seen_at"]) == (instant(old["first_seen_at"]) if old is not None else run)
+        assert row["is_active"] == (True if new is not None else old["is_active"])
+        assert row["snapshot_date"] == day
