@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.gold import demand_by_role, fact_rows, posting_roles
+from hirelake.operators.ordering import first_per_key, latest_version_order
 from hirelake.operators.silver import drop_missing_id, latest_per_posting, silver_merge, silver_types, snapshot_stamp
 from hirelake.functions import content_hash, posting_id, utc_instant
 from hirelake.session import checkpoint_root
@@ -173,20 +174,54 @@ def bronze_to_silver(lines: DataFrame, snapshot_date: date, run_time: datetime |
     return snapshot_read(snapshot_table(lines.sparkSession, silver_uri), snapshot_date).select(*SILVER_COLUMNS)
 
 
+def window_segments(dates: list[date], window_days: int) -> list[tuple[date, date, list[date]]]:
+    """Cut the landing days covered by the snapshots' windows into segments.
+
+    Every window ``[D - (window_days - 1), D]`` starts and ends on a segment
+    edge, so each segment lies wholly inside or outside every window. Returns
+    ``(first_day, last_day, snapshots whose window holds the segment)`` for
+    the segments inside at least one window; its length is at most twice the
+    number of snapshots.
+    """
+    edges = sorted({d - timedelta(days=window_days - 1) for d in dates} | {d + timedelta(days=1) for d in dates})
+    segments = []
+    for start, stop in zip(edges, edges[1:]):
+        last = stop - timedelta(days=1)
+        covering = [d for d in sorted(dates) if d - timedelta(days=window_days - 1) <= start and last <= d]
+        if covering:
+            segments.append((start, last, covering))
+    return segments
+
+
 def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int) -> DataFrame:
-    """Silver candidates for many snapshots at once: each Bronze row is sent to
-    every requested snapshot whose window holds its landing day (never to an
-    earlier one), stamped with that snapshot's date and run time."""
-    candidates = F.array(*[F.lit(d) for d in sorted(dates)])
+    """Silver candidates for many snapshots at once, pre-reduced.
+
+    Landing days are cut into segments (:func:`window_segments`). The best
+    version of each posting within a segment is found first, in one shuffle of
+    the Bronze rows; only those winners are sent on to every snapshot whose
+    window holds their segment, stamped with its date and run time. The best of
+    the segment winners is the best of the window, since the version order is
+    total, so the result equals one pass per snapshot while shuffling each
+    row's copies per segment instead of per snapshot.
+    """
+    segments = window_segments(dates, window_days)
     landed = F.col("ingest_date")
-    in_window = F.filter(candidates, lambda d: (d >= landed) & (d <= F.date_add(landed, window_days - 1)))
-    typed = silver_types(drop_missing_id(bronze)).select("*", F.explode(in_window).alias("snapshot_date"))
+    segment = None
+    for index, (first, last, _) in enumerate(segments):
+        inside = landed.between(F.lit(first), F.lit(last))
+        segment = F.when(inside, F.lit(index)) if segment is None else segment.when(inside, F.lit(index))
+    covering = F.create_map(*[x for index, (_, _, ds) in enumerate(segments)
+                              for x in (F.lit(index), F.array(*[F.lit(d) for d in ds]))])
+    typed = silver_types(drop_missing_id(bronze)).select(
+        posting_id("source", "source_job_id").alias("job_id"), "*", segment.alias("_segment")
+    ).where(F.col("_segment").isNotNull())
+    winners = first_per_key(typed, ["_segment", "job_id"], latest_version_order())
+    spread = winners.select("*", F.explode(covering[F.col("_segment")]).alias("snapshot_date"))
     run_micros = F.unix_date("snapshot_date").cast("long") * 86_400_000_000 + (
         (RUN_HOUR.hour * 3600 + RUN_HOUR.minute * 60) * 1_000_000
     )
     run_time = F.timestamp_micros(run_micros)
-    return typed.select(
-        posting_id("source", "source_job_id").alias("job_id"),
+    return spread.select(
         "*",
         content_hash("company", "title", "location").alias("dedup_hash"),
         run_time.alias("first_seen_at"),
@@ -202,7 +237,7 @@ def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
     Each date D sees only Bronze landed from D-(window_days-1) to D, with run
     time D 12:00 UTC. Dates already finished under ``silver_uri`` are skipped,
     so a restart after a stop redoes only what is missing; the pending dates are
-    built in one pass (one shuffle) and written partitioned by date.
+    built together (see :func:`_stamp_for_dates`) and written partitioned by date.
     """
     spark = bronze.sparkSession
     wanted = sorted(set(dates))

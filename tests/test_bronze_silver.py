@@ -172,12 +172,14 @@ def test_silver_merge_rules(spark):
     assert {r.snapshot_date for r in merged.values()} == {dt.date(2024, 1, 3)}
 
 
-def test_silver_backfill_equals_one_snapshot_at_a_time(spark, small, tmp_path):
-    bronze = spark.read.parquet(f"{small}/bronze_postings.parquet")
-    dates = E.BACKFILL_DATES[-3:]
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_silver_backfill_equals_one_snapshot_at_a_time(spark, scale, tmp_path):
+    bronze = spark.read.parquet(f"{data_folder(scale)}/bronze_postings.parquet")
+    dates = E.BACKFILL_DATES
     target = str(tmp_path / "silver")
-    jobs.silver_backfill(bronze, dates[:1], target)
+    jobs.silver_backfill(bronze, dates[3:5], target)
     result = jobs.silver_backfill(bronze, dates, target)
+    assert result.select("snapshot_date").distinct().count() == len(dates)
     for day in dates:
         window = B.bronze_window(bronze, day, 30)
         one = silver.latest_per_posting(silver.snapshot_stamp(window, day, dt.datetime.combine(
