@@ -75,7 +75,10 @@ def silver_merge(current: DataFrame, incoming: DataFrame, snapshot_date: date, r
     rows meet the arrivals in a shuffle on ``job_id``. Past the limit, both
     sides meet in one shuffle.
     """
-    arrived = incoming.select("job_id").distinct()
+    # One best arrival per id first: a posting repeated many times that day
+    # then costs one row in the merge, whatever its number of copies.
+    incoming = first_per_key(incoming, ["job_id"], latest_version_order())
+    arrived = incoming.select("job_id")
     if arrived.count() > broadcast_limit:
         return _merge_rows(current, incoming, snapshot_date, run_time)
     ids = F.broadcast(arrived)
