@@ -3,7 +3,7 @@
 The pattern table is normally small (a few dozen role rules), so it is
 broadcast and every row is tested against every pattern inside generated code.
 Its size is checked first; past the limit the match runs as an equi-join on the
-first three characters of each pattern instead, so neither side has to fit in
+leading characters of each pattern instead, so neither side has to fit in
 memory.
 """
 
@@ -36,28 +36,35 @@ def contains_join(rows: DataFrame, text: str, patterns: DataFrame,
 def _gram_join(rows: DataFrame, text: str, patterns: DataFrame) -> DataFrame:
     """Equi-join on leading grams, for pattern tables too large to broadcast.
 
-    A pattern of length ``n >= 3`` can only occur in a text that holds its first
-    three characters, so each text is exploded into its distinct 3-grams and
-    joined on them; the substring test then confirms each candidate. Patterns
-    shorter than three characters are few by nature (bounded by the alphabet) and
-    are matched with the broadcast path.
+    A pattern can only occur in a text that holds its first ``k`` characters,
+    ``k = min(len(pattern), 3)``. Each text is exploded into its distinct
+    1-, 2- and 3-grams, joined to the patterns on ``(k, leading gram)``, and the
+    substring test confirms each candidate. Empty patterns match every text;
+    there is at most one per role, so those are broadcast.
     """
-    long_patterns = patterns.where(F.length("pattern") >= _GRAM).withColumn(
-        "_gram", F.substring("pattern", 1, _GRAM)
+    keyed = patterns.where(F.length("pattern") > 0).select(
+        "*",
+        F.least(F.length("pattern"), F.lit(_GRAM)).alias("_k"),
+        F.substring("pattern", 1, _GRAM).alias("_gram"),
     )
-    short_patterns = patterns.where(F.length("pattern") < _GRAM)
-    positions = F.sequence(F.lit(1), F.greatest(F.length(text) - _GRAM + 1, F.lit(1)))
-    grams = F.array_distinct(F.transform(positions, lambda i: F.substring(F.col(text), i, _GRAM)))
-    # Grams are distinct per text and each pattern has one leading gram, so a
-    # (text, pattern) pair meets at most once and needs no deduplication.
-    exploded = rows.select("*", F.explode(grams).alias("_gram"))
-    long_matches = (
-        exploded.join(long_patterns, "_gram")
+    empty = patterns.where(F.length("pattern") == 0)
+
+    def grams(k: int) -> F.Column:
+        positions = F.sequence(F.lit(1), F.greatest(F.length(text) - k + 1, F.lit(1)))
+        return F.array_distinct(F.transform(
+            positions, lambda i: F.struct(F.lit(k).alias("_k"), F.substring(F.col(text), i, k).alias("_gram"))))
+
+    # Grams are distinct per text and length, and each pattern has one leading
+    # gram, so a (text, pattern) pair meets at most once.
+    exploded = rows.select("*", F.explode(F.concat(*[grams(k) for k in range(1, _GRAM + 1)])).alias("_g"))
+    exploded = exploded.select(*rows.columns, "_g._k", "_g._gram")
+    matches = (
+        exploded.join(keyed, ["_k", "_gram"])
         .where(F.col(text).contains(F.col("pattern")))
-        .drop("_gram")
+        .drop("_k", "_gram")
     )
-    short_matches = rows.join(F.broadcast(short_patterns), F.col(text).contains(F.col("pattern")))
-    return long_matches.unionByName(short_matches)
+    empty_matches = rows.where(F.col(text).isNotNull()).join(F.broadcast(empty), how="cross")
+    return matches.unionByName(empty_matches)
 
 
 ROLE_PATTERNS_SQL = "SELECT DISTINCT role, pattern FROM role_rules WHERE pattern IS NOT NULL"
