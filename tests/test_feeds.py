@@ -141,3 +141,44 @@ def test_land_bronze_fails_without_postings(spark, tmp_path):
     with pytest.raises(jobs.NoPostingsError):
         jobs.land_bronze(boards, feed_pages, str(target))
     assert not target.exists()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_ingest_counts_and_board_health_match_plain_python(spark, scale):
+    folder = data_folder(scale)
+    boards_df = registry.board_registry(spark.read.parquet(f"{folder}/boards.parquet"))
+    pages_df = spark.read.parquet(f"{folder}/feed_pages.parquet")
+    boards = plain.registry(plain.table(folder, "boards"))
+    all_pages = plain.table(folder, "feed_pages")
+    kept, outcome = plain.fetch(boards, all_pages)
+    landed = Counter()
+    for p in kept:
+        landed[(p["run_id"], p["pos"])] += len(plain.postings_of(p["source"], p["token"], p["company"], p["body"]))
+    runs = sorted({p["run_id"] for p in all_pages})
+    want = {}
+    for run in runs:
+        for b in boards:
+            failed = int(outcome.get((run, b["pos"]), {}).get("failed", False))
+            want[(run, "board", b["source"], b["pos"])] = (b["token"], landed[(run, b["pos"])], failed)
+        for source in {b["source"] for b in boards}:
+            members = [b for b in boards if b["source"] == source]
+            want[(run, "source", source, None)] = (
+                None, sum(landed[(run, b["pos"])] for b in members),
+                sum(int(outcome.get((run, b["pos"]), {}).get("failed", False)) for b in members))
+        want[(run, "all", None, None)] = (
+            None, sum(landed[(run, b["pos"])] for b in boards),
+            sum(int(outcome.get((run, b["pos"]), {}).get("failed", False)) for b in boards))
+    got = {(r.run_id, r.level, r.source, r.pos): (r.token, r.postings, r.failed_boards)
+           for r in jobs.ingest_counts(boards_df, pages_df).collect()}
+    assert got == want
+
+    health = {r.pos: r.asDict() for r in jobs.board_health(boards_df, pages_df).collect()}
+    for b in boards:
+        pos = b["pos"]
+        runs_of = {p["run_id"] for p in all_pages if p["pos"] == pos}
+        outcomes = {k[0]: v for k, v in outcome.items() if k[1] == pos}
+        ok_runs = [run for run, v in outcomes.items() if not v["failed"] and v["used"] > 0]
+        assert health[pos]["runs"] == len(runs_of)
+        assert health[pos]["failed_runs"] == sum(v["failed"] for v in outcomes.values())
+        assert health[pos]["empty_runs"] == sum(landed[(run, pos)] == 0 for run in ok_runs)
+        assert health[pos]["last_ok_run"] == (max(ok_runs) if ok_runs else None)
