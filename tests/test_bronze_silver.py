@@ -140,6 +140,7 @@ def test_golden_pipeline(spark, tmp_path):
 
 
 def test_silver_merge_rules(spark):
+    # Made-up Silver and arrival rows, one per merge case.
     run = dt.datetime(2024, 1, 3, 12, tzinfo=UTC)
     old = dt.datetime(2024, 1, 1, 12, tzinfo=UTC)
     base = dict(source="lever", board_token="b", company="c", title="t", location="l", is_remote=False,

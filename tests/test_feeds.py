@@ -67,6 +67,7 @@ def test_registry_and_fetch_match_plain_python(spark, scale):
 
 
 def test_registry_limit_counts_unknown_sources(spark):
+    # A made-up registry with an unknown source first and the global feed twice.
     boards = spark.createDataFrame(
         [(0, "Workable", "w", None), (1, " Greenhouse ", None, "Acme"), (2, "arbeitnow", "arbeitnow", None),
          (3, "ARBEITNOW", None, None), (4, "lever", "l", ""), (5, "lever", "l", "")],
@@ -134,6 +135,7 @@ def test_union_feeds_counts_match_plain_python(spark, small):
 
 
 def test_land_bronze_fails_without_postings(spark, tmp_path):
+    # A made-up run whose only page timed out.
     feed_pages = spark.createDataFrame([_page(1, 1, 0, "greenhouse", 1, None, "timeout after 30s")], PAGE_SCHEMA)
     boards = spark.createDataFrame([(0, "greenhouse", "acme", None)],
                                    "pos bigint, source string, token string, company string")

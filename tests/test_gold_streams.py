@@ -183,3 +183,44 @@ def test_approximate_reports_within_tolerance(spark, medium):
         for q, got in [(0.5, r.p50), (0.9, r.p90)]:
             exact_q = next(a for i, a in enumerate(ages) if (i + 1) / len(ages) >= q)
             assert abs(got - exact_q) <= max(0.1 * abs(exact_q), 1)
+
+
+def _hold_back(folder, name, keep):
+    files = sorted(folder.glob(f"{name}-*.parquet"))
+    held = folder.parent / f"held-{name}"
+    held.mkdir()
+    for f in files[keep:]:
+        f.rename(held / f.name)
+    return held
+
+
+def _release(held, folder):
+    for f in held.iterdir():
+        f.rename(folder / f.name)
+
+
+def test_stream_latest_postings_restart_keeps_state(spark, small, tmp_path):
+    source = tmp_path / "in"
+    schema = split_into_files(spark, small, "bronze_lines", source)
+    held = _hold_back(source, "bronze_lines", 2)
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    streams.stream_latest_postings(streams.stream_table(spark, str(source), "bronze_lines", schema), table, ck)
+    _release(held, source)
+    got = streams.stream_latest_postings(streams.stream_table(spark, str(source), "bronze_lines", schema), table, ck)
+    from hirelake.operators.ordering import first_per_key, latest_version_order
+    batch = streams.latest_candidates(spark.read.parquet(f"{small}/bronze_lines.parquet"))
+    expected = first_per_key(batch, ["job_id"], latest_version_order())
+    assert multiset(got) == multiset(expected.select(*got.columns))
+
+
+def test_stream_role_demand_restart_without_double_counting(spark, small, tmp_path):
+    source = tmp_path / "in"
+    schema = split_into_files(spark, small, "fact_postings", source)
+    held = _hold_back(source, "fact_postings", 2)
+    rules = spark.read.parquet(f"{small}/role_rules.parquet")
+    out, ck = str(tmp_path / "demand"), str(tmp_path / "ck")
+    streams.stream_role_demand(streams.stream_table(spark, str(source), "fact_postings", schema), rules, out, ck)
+    _release(held, source)
+    got = streams.stream_role_demand(streams.stream_table(spark, str(source), "fact_postings", schema), rules, out, ck)
+    batch = gold.demand_by_role(gold.posting_roles(spark.read.parquet(f"{small}/fact_postings.parquet"), rules))
+    assert multiset(got.select("snapshot_date", "role", "job_count")) == multiset(batch)
