@@ -157,9 +157,11 @@ def bronze_write(bronze: DataFrame, uri: str, day: str = "ingest_date") -> None:
 def read_bronze_lines(spark: SparkSession, uri: str) -> DataFrame:
     """Bronze lines of a folder written by :func:`bronze_write`.
 
-    Columns: ``file_path, source_path, ingest_date, line``; the folder names
-    give ``source_path`` and ``ingest_date``, so a filter on ``ingest_date``
-    prunes whole day folders.
+    Columns: ``line_id, file_path, source_path, ingest_date, line_no, line``;
+    the folder names give ``source_path`` and ``ingest_date``, so a filter on
+    ``ingest_date`` prunes whole day folders. Spark's text reader keeps no line
+    positions, so ``line_id`` and ``line_no`` are NULL; the rows feed
+    :func:`bronze_read` and the Silver job like a lines table.
     """
     raw = (
         spark.read.option("basePath", uri)
@@ -167,9 +169,11 @@ def read_bronze_lines(spark: SparkSession, uri: str) -> DataFrame:
         .text(uri)
     )
     return raw.select(
+        F.lit(None).cast("long").alias("line_id"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("source").alias("source_path"),
         F.col("date").alias("ingest_date"),
+        F.lit(None).cast("int").alias("line_no"),
         F.col("value").alias("line"),
     )
 

@@ -222,3 +222,13 @@ def test_silver_merge_on_tables_matches_plain_python(spark, scale, tmp_path):
         assert instant(row["first_seen_at"]) == (instant(old["first_seen_at"]) if old is not None else run)
         assert row["is_active"] == (True if new is not None else old["is_active"])
         assert row["snapshot_date"] == day
+
+
+def test_silver_job_reads_bronze_folders(spark, small, tmp_path):
+    bronze = spark.read.parquet(f"{small}/bronze_postings.parquet")
+    B.bronze_write(bronze, str(tmp_path / "bronze"))
+    lines = B.read_bronze_lines(spark, str(tmp_path / "bronze"))
+    day = E.SNAPSHOT_DATE
+    from_files = jobs.bronze_to_silver(lines, day, None, str(tmp_path / "silver"), str(tmp_path / "rejects"))
+    from_table = E.latest_per_posting(spark, small)
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.select(*from_files.columns).collect()))
