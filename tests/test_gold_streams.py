@@ -224,3 +224,25 @@ def test_stream_role_demand_restart_without_double_counting(spark, small, tmp_pa
     got = streams.stream_role_demand(streams.stream_table(spark, str(source), "fact_postings", schema), rules, out, ck)
     batch = gold.demand_by_role(gold.posting_roles(spark.read.parquet(f"{small}/fact_postings.parquet"), rules))
     assert multiset(got.select("snapshot_date", "role", "job_count")) == multiset(batch)
+
+
+def test_landing_to_reports_end_to_end(spark, small, tmp_path):
+    """Saved pages -> Bronze folders -> Silver -> Gold -> a report, all from files."""
+    from hirelake.sources import bronze as B
+
+    boards, pages = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("boards", "feed_pages")]
+    rules = spark.read.parquet(f"{small}/role_rules.parquet")
+    bronze_uri = str(tmp_path / "bronze")
+    runs = sorted(r[0] for r in pages.select("run_id").distinct().collect())[-3:]
+    for run in runs:
+        jobs.land_bronze(boards, pages, bronze_uri, run_id=run)
+    lines = B.read_bronze_lines(spark, bronze_uri)
+    day = lines.select(F.max("ingest_date")).first()[0]
+    silver = jobs.bronze_to_silver(lines, day, None, str(tmp_path / "silver"), str(tmp_path / "rejects"))
+    assert silver.count() == silver.select("job_id").distinct().count() > 0
+    fact = jobs.silver_to_gold(spark.read.parquet(str(tmp_path / "silver")), rules, day,
+                               str(tmp_path / "fact"), str(tmp_path / "demand"))
+    assert fact.count() == fact.select("dedup_hash").distinct().count()
+    leaderboard = R.role_leaderboard(spark.read.parquet(str(tmp_path / "demand")))
+    expected = gold.demand_by_role(gold.posting_roles(fact, rules))
+    assert multiset(leaderboard) == multiset(expected.select("role", "job_count"))
