@@ -11,8 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from hirelake import session as lake_session  # noqa: E402
-
 
 def data_folder(scale: str) -> str:
     """Folder of one scale (``sf0.001``, ``sf0.01``, ``sf0.1`` or ``odd``)."""
@@ -30,6 +28,8 @@ def spark() -> SparkSession:
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
+    from hirelake import session as lake_session
+
     lake_session.configure(spark)
     yield spark
     spark.stop()
