@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions import epoch_millis_text, epoch_seconds_text, feed_timestamp_text, html_to_text, remote_flag
 from hirelake.functions import jsonvalues as J
+from hirelake.functions.reuse import once_per_application
 from hirelake.schemas import GLOBAL_FEED
 
 _ELEMENT = "_element"
@@ -64,6 +65,7 @@ def _given(name: str) -> Column:
     return F.nullif(F.col(name), F.lit(""))
 
 
+@once_per_application
 def _bronze_columns() -> list[Column]:
     """Bronze columns of one element, per format, from the typed fields."""
     token = F.col("token")
@@ -118,6 +120,22 @@ def _bronze_columns() -> list[Column]:
     ]
 
 
+@once_per_application
+def _typed_fields() -> list[Column]:
+    """Strictly typed fields of one posting element, for every format."""
+    element = F.col(_ELEMENT)
+    return [
+        F.when(F.col("source") == GLOBAL_FEED, J.identifier(element, "$.slug"))
+        .otherwise(J.identifier(element, "$.id")).alias("source_job_id"),
+        *[J.text(element, path).alias(name) for name, path in _TEXT_FIELDS.items()],
+        J.is_true(element, "$.isRemote").alias("_is_remote"),
+        J.is_true(element, "$.remote").alias("_remote"),
+        J.integer(element, "$.createdAt").alias("_created_millis"),
+        J.integer(element, "$.created_at").alias("_created_seconds"),
+        J.to_text(element).alias("raw_json"),
+    ]
+
+
 def flatten_pages(pages: DataFrame, *carry: str) -> DataFrame:
     """Bronze rows of saved pages of every feed format, repeats kept.
 
@@ -127,21 +145,13 @@ def flatten_pages(pages: DataFrame, *carry: str) -> DataFrame:
     ``(fetch_id, idx)`` with ``idx`` the element's 0-based position. Every body
     is parsed once, in one pass over the pages whatever their format.
     """
-    element = F.col(_ELEMENT)
     elements = pages.select(
         "fetch_id", "source", "token", "company", *carry,
         F.posexplode(_postings(J.parse("body"))).alias("idx", _ELEMENT),
     )
     typed = elements.select(
         "fetch_id", F.col("idx").cast("int").alias("idx"), "source", "token", "company", *carry,
-        F.when(F.col("source") == GLOBAL_FEED, J.identifier(element, "$.slug"))
-        .otherwise(J.identifier(element, "$.id")).alias("source_job_id"),
-        *[J.text(element, path).alias(name) for name, path in _TEXT_FIELDS.items()],
-        J.is_true(element, "$.isRemote").alias("_is_remote"),
-        J.is_true(element, "$.remote").alias("_remote"),
-        J.integer(element, "$.createdAt").alias("_created_millis"),
-        J.integer(element, "$.created_at").alias("_created_seconds"),
-        J.to_text(element).alias("raw_json"),
+        *_typed_fields(),
     ).where(F.col("source_job_id").isNotNull() & (F.col("source_job_id") != ""))
     return typed.select("fetch_id", "idx", *carry, "source", *_bronze_columns())
 
