@@ -77,7 +77,8 @@ def lenient_timestamp(c: ColumnLike) -> Column:
     Accepts a year-first date ``yyyy[-MM[-dd]]``, optionally followed by ``T``
     or a space and ``HH:mm[:ss[.fraction of up to 6 digits]]``, optionally
     followed by ``Z`` or ``+-HH:mm`` (applied; no offset means UTC). Invalid
-    calendar dates, times without a date, longer digit strings and words give NULL.
+    calendar dates, times without a date, longer digit strings and words give
+    NULL, as do instants before 0001-01-02 or after 9999 in UTC.
     """
     text = _col(c)
     p = _parts(text, r"(Z|[+-]\d{2}:\d{2})$")
@@ -89,8 +90,12 @@ def lenient_timestamp(c: ColumnLike) -> Column:
     shift = _offset_seconds(p["offset"])
     offset_ok = (F.abs(shift) <= 18 * 3600) & (F.coalesce(F.substring(p["offset"], 5, 2).try_cast("int"), F.lit(0)) <= 59)
     valid = text.rlike(_LENIENT) & _clock_ok(p) & offset_ok
-    instant = F.timestamp_micros(F.unix_micros(local) - shift.cast("long") * 1_000_000)
-    return F.when(valid & local.isNotNull(), instant)
+    micros = F.unix_micros(local) - shift.cast("long") * 1_000_000
+    # Keep instants every client can represent: from 0001-01-02 (Python's local
+    # time conversion fails on the first day of year 1) to the end of 9999, UTC.
+    representable = micros.between((_MIN_EPOCH_SECONDS + 86_400) * 1_000_000,
+                                   _MAX_EPOCH_SECONDS * 1_000_000 + 999_999)
+    return F.when(valid & local.isNotNull() & representable, F.timestamp_micros(micros))
 
 
 def feed_timestamp_text(c: ColumnLike) -> Column:

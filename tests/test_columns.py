@@ -155,3 +155,20 @@ def test_gram_join_matches_broadcast_join(spark, small):
     assert sorted(map(tuple, grams.select(*columns).collect())) == sorted(
         map(tuple, broadcast.select(*columns).collect()))
     assert broadcast.count() > 0
+
+
+_PIECES = st.sampled_from(["2024", "1999", "0001", "-", "01", "12", "13", "29", "30", "31", "02", "T", " ", ":",
+                           "00", "23", "24", "59", "60", ".", "1", "123", "123456", "1234567", "Z", "+", "-05:00",
+                           "+18:00", "+19:00", "+05:30", "x"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(_PIECES, min_size=1, max_size=12).map("".join), min_size=40, max_size=40))
+def test_timestamp_parsers_match_plain_python(spark, texts):
+    import plain
+
+    texts = texts + ["2024-02-29T23:59:59.999999-05:00", "2023-02-29", "2024-01-02 03:04:05+05:30"]
+    rows = one_column(spark, texts).select(F.col("v"), feed_timestamp_text("v"), lenient_timestamp("v")).collect()
+    for value, iso, instant in rows:
+        assert iso == plain.iso_text(value), value
+        assert instant == plain.lenient(value), value
