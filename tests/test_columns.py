@@ -172,3 +172,24 @@ def test_timestamp_parsers_match_plain_python(spark, texts):
     for value, iso, instant in rows:
         assert iso == plain.iso_text(value), value
         assert instant == plain.lenient(value), value
+
+
+_JSON_IDS = st.one_of(
+    st.integers(min_value=-(2**63), max_value=2**63 - 1),
+    st.sampled_from([12.0, 1.5, 0.25, 1000.0, 250.0, -3.0, 0.0, 1e15]),
+    st.booleans(), st.none(), st.text(max_size=8),
+    st.just({"a": 1}), st.just([1, 2]),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(_JSON_IDS, min_size=30, max_size=30))
+def test_json_identifier_matches_plain_python(spark, values):
+    import json
+
+    import plain
+
+    bodies = [json.dumps({"id": v}) for v in values] + ['{"id": 12.50}', '{"id": 1e3}', '{"other": 1}']
+    rows = one_column(spark, bodies).select("v", J.identifier(J.parse("v"), "$.id")).collect()
+    for body, got in rows:
+        assert got == plain.get_id(json.loads(body), "id"), body
