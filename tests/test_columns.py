@@ -193,3 +193,18 @@ def test_json_identifier_matches_plain_python(spark, values):
     rows = one_column(spark, bodies).select("v", J.identifier(J.parse("v"), "$.id")).collect()
     for body, got in rows:
         assert got == plain.get_id(json.loads(body), "id"), body
+
+
+_HTML_PIECES = st.sampled_from(["<p>", "</p>", "<b class='x'>", "&amp;", "&lt;", "&gt;", "&nbsp;", "&#160;",
+                                "&#x2003;", "&eacute;", "&amp;lt;i&amp;gt;", "&bogus;", "&", "<", ">", "a", "Z",
+                                " ", "\t", "\n", " ", " ", "　", "\x1c", "\x85", "​", "東京"])
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(_HTML_PIECES, max_size=15).map("".join), min_size=30, max_size=30))
+def test_html_to_text_matches_plain_python(spark, texts):
+    import plain
+
+    rows = one_column(spark, texts + [None]).select("v", html_to_text("v")).collect()
+    for value, got in rows:
+        assert got == plain.strip_html(value), repr(value)
