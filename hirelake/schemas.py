@@ -10,10 +10,6 @@ BRONZE_FIELDS = [
     "remote", "description", "apply_url", "posted_at", "raw_json",
 ]
 
-BRONZE_SCHEMA = T.StructType(
-    [T.StructField(name, T.BooleanType() if name == "remote" else T.StringType()) for name in BRONZE_FIELDS]
-)
-
 # Bronze as read from text: every field as text; remote is cast afterwards so
 # "yes", "1" and "true" all read as true.
 BRONZE_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in BRONZE_FIELDS])
@@ -40,9 +36,6 @@ FACT_COLUMNS = [
 
 DEMAND_COLUMNS = ["role", "job_count", "snapshot_date"]
 
-# Flattened feed postings: the page's fetch and the element's position, then Bronze.
-FEED_POSTING_COLUMNS = ["fetch_id", "idx"] + BRONZE_FIELDS
-
 FEED_SOURCES = ["greenhouse", "lever", "ashby", "arbeitnow"]
 
 # The global feed: one board, no token or company hint of its own.

@@ -54,10 +54,6 @@ def bronze_read(lines: DataFrame) -> DataFrame:
     )
 
 
-def has_source_id(bronze: DataFrame) -> Column:
-    return F.col("source_job_id").isNotNull() & (F.col("source_job_id") != "")
-
-
 def reject_reason(parsed: Column, line: Column) -> Column:
     """Why a line cannot become a Silver row, NULL when it can: ``blank``,
     ``invalid_json``, ``not_object`` (valid JSON but not an object, null
