@@ -9,9 +9,9 @@ Four feed formats are supported:
 
 Every page is parsed once into a variant; the posting list of its format is
 exploded with its position, and each Bronze column is an expression over the
-element, all inside generated code except HTML entity decoding. Values are strictly typed (see
-:mod:`hirelake.functions.jsonvalues`); elements without a usable id (a string
-other than "" or a number) give no row.
+element, all inside generated code except HTML entity decoding. Values are
+strictly typed (see :mod:`hirelake.functions.jsonvalues`); elements without a
+usable id (a string other than "" or a number) give no row.
 """
 
 from __future__ import annotations
