@@ -10,7 +10,9 @@ on their full sets.
 A large group of near copies meets in the same entries many times over. Its
 members are first compared with one leader each; only entries that still hold
 several groups are searched for further pairs, and only between groups. That
-loses no link that could join two groups.
+loses no link that could join two groups. The search compares members in blocks
+of bounded size by a longer signature of 512 bits and returns a pair once, from
+the first entry that its documents share.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ WIDTH = 5
 LEAST_PERCENT = 85
 CHUNKS, CHUNK_VALUES = 8, 6
 VALUES = CHUNKS * CHUNK_VALUES
-# Twice the guaranteed distance for chance; pairs beyond are certain to be too unlike.
-MOST_DIFFERENT = 22
+# Signature bits for the comparison of pairs: linked documents differ in 38 of
+# 512 on average, with a standard deviation of 6.
+BITS = 512
+MOST_BITS_DIFFERENT = 64
+BLOCK_ROWS = 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -41,7 +46,8 @@ _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _RANDOM = np.random.default_rng(85)
 _PLACES = _RANDOM.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
-_SET_BLOCK = 20_000
+_BIT_FACTORS = _RANDOM.integers(1, 2**31, BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SET_BLOCK = 4_000
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
@@ -80,14 +86,25 @@ def signature(shingles: np.ndarray) -> bytes:
     return (least >> np.uint64(16)).astype(np.uint16).tobytes()
 
 
+def signature_bits(shingles: np.ndarray) -> bytes:
+    """One bit of each of BITS further MinHash values, packed."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(BITS, np.iinfo(np.uint32).max)
+    for start in range(0, len(short), _SET_BLOCK):
+        block = short[start : start + _SET_BLOCK]
+        np.minimum(least, (block[None, :] * _BIT_FACTORS[:, None]).min(axis=1), out=least)
+    return np.packbits((least >> np.uint32(3)) & np.uint32(1)).tobytes()
+
+
 def set_digest(shingles: np.ndarray) -> bytes:
     """128 bits that identify a set whatever the order of its elements."""
     return np.array([mix(shingles + np.uint64(1)).sum(), mix(shingles ^ np.uint64(0x5BD1E995)).sum()], np.uint64).tobytes()
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """(id, n_shingles, digest, signature) of each document."""
-    schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary())])
+    """(id, n_shingles, digest, signature, bits) of each document."""
+    schema = pa.schema([("id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("signature", pa.binary()),
+                        ("bits", pa.binary())])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,13 +113,14 @@ def _signed(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([
                     batch.column(0)[rows.start : rows.stop].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_digest(s) if len(s) else None for s in sets], pa.binary()),
-                    pa.array([signature(s) if len(s) else None for s in sets], pa.binary())], schema=schema)
+                    pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array([signature_bits(s) if len(s) else None for s in sets], pa.binary())], schema=schema)
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary")
+    return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, bits binary")
 
 
 def _index(classes: DataFrame) -> DataFrame:
-    """(entry, id): each chunk of each signature once without each of its values."""
+    """(entry, number, id): each chunk of each signature once without each of its values."""
     left_out = [[v for v in range(CHUNK_VALUES) if v != gone] for gone in range(CHUNK_VALUES)]
     factors = np.random.default_rng(6).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -112,23 +130,82 @@ def _index(classes: DataFrame) -> DataFrame:
             weighted = mix((values + np.uint64(1)) * factors).reshape(-1, CHUNKS, CHUNK_VALUES)
             entries = np.stack([weighted[:, :, kept].sum(axis=2) + np.uint64(gone) for gone, kept in enumerate(left_out)], axis=2)
             entries = mix(entries + np.arange(CHUNKS, dtype=np.uint64)[None, :, None] * np.uint64(97)).reshape(len(frame), -1)
-            yield pd.DataFrame({"entry": entries.ravel().view(np.int64), "id": np.repeat(frame["id"].to_numpy(), entries.shape[1])})
+            yield pd.DataFrame({"entry": entries.ravel().view(np.int64), "number": np.tile(np.arange(VALUES, dtype=np.int16), len(frame)),
+                                "id": np.repeat(frame["id"].to_numpy(), VALUES)})
+
+    return classes.select("id", "signature").mapInPandas(enter, "entry long, number short, id long")
 
-    return classes.select("id", "signature").mapInPandas(enter, "entry long, id long")
 
+def _bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(a ^ b).sum(axis=1)
 
-def _alike(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose signatures differ in at most MOST_DIFFERENT values, with that ``distance``."""
+
+def _led_by(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The nearest leader ``a`` of each ``b``, unless all are too unlike."""
 
     @F.pandas_udf("int")
     def distance(a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), np.uint16).reshape(-1, VALUES) for s in (a, b))
-        return pd.Series((x != y).sum(axis=1))
+        x, y = (np.frombuffer(b"".join(s), np.uint64).reshape(-1, BITS // 64) for s in (a, b))
+        return pd.Series(_bits_apart(x, y).astype(np.int32))
+
+    of = lambda end: classes.select(F.col("id").alias(end), F.col("bits").alias(f"bits_{end}"))
+    near = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", distance("bits_a", "bits_b").alias("distance"))
+    return near.where(F.col("distance") <= MOST_BITS_DIFFERENT).groupBy("b").agg(
+        F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
+
 
-    of = lambda end: classes.select(F.col("id").alias(end), F.col("signature").alias(f"signature_{end}"))
-    both = pairs.join(of("a"), "a").join(of("b"), "b")
-    return both.select("a", "b", distance("signature_a", "signature_b").alias("distance")).where(
-        F.col("distance") <= MOST_DIFFERENT)
+def _first_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Number of the first index entry that signatures x and y share."""
+    same = (x == y).reshape(-1, CHUNKS, CHUNK_VALUES)
+    chunk = (same.sum(axis=2) >= CHUNK_VALUES - 1).argmax(axis=1)
+    gone = (~same[np.arange(len(same)), chunk]).argmax(axis=1)
+    return chunk * CHUNK_VALUES + gone
+
+
+def _between_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups that share an entry and have near enough signatures.
+
+    ``members`` has entry, number, id, group and n, the entry's size. An entry is
+    cut into blocks, and each pair of blocks is compared by itself.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = members.select("*", blocks.alias("blocks"), own.alias("own")).select("*", other.alias("other")).select(
+        "entry", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "number", "id", "group")
+    dealt = dealt.join(classes.select("id", "signature", "bits"), "id").repartition("entry", "low", "high")
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for frame in frames:
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            place = frame[["entry", "low", "high"]].to_numpy()
+            # The last block may go on in the next batch.
+            complete = int(np.flatnonzero((place == place[-1]).all(axis=1))[0])
+            rest = frame.iloc[complete:]
+            if complete:
+                yield pairs(frame.iloc[:complete])
+        if rest is not None:
+            yield pairs(rest)
+
+    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
+        entry, low, high, number, ids, groups = (rows[c].to_numpy() for c in ("entry", "low", "high", "number", "id", "group"))
+        values = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, VALUES)
+        bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(-1, BITS // 64)
+        found, lag = [np.zeros((0, 2), np.int64)], 1
+        while lag < len(rows):
+            together = (entry[lag:] == entry[:-lag]) & (low[lag:] == low[:-lag]) & (high[lag:] == high[:-lag])
+            if not together.any():
+                break
+            x = np.flatnonzero(together & (groups[lag:] != groups[:-lag]))
+            x = x[_bits_apart(bits[x], bits[x + lag]) <= MOST_BITS_DIFFERENT]
+            x = x[_first_shared(values[x], values[x + lag]) == number[x]]
+            found.append(np.stack([ids[x], ids[x + lag]], axis=1))
+            lag += 1
+        both = np.concatenate(found)
+        return pd.DataFrame({"a": both.min(axis=1), "b": both.max(axis=1)})
+
+    return dealt.sortWithinPartitions("entry", "low", "high").mapInPandas(compare, "a long, b long").distinct()
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
@@ -173,25 +250,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     signed = _signed(texts).checkpoint()
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(
-        F.min("id").alias("id"), F.first("signature").alias("signature")).checkpoint()
+        F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bits").alias("bits")).checkpoint()
 
     entries = _index(classes)
     shared = entries.groupBy("entry").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = entries.join(shared, "entry").checkpoint()
-    led = _alike(met.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), classes)
-    nearest = led.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
+    nearest = _led_by(met.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), classes)
     links = confirm(nearest.checkpoint(), texts, least_percent).checkpoint()
 
     groups = connected_components(links)
     grouped = met.join(groups, F.col("id") == F.col("node"), "left").select(
-        "entry", "id", F.coalesce("component", "id").alias("group"))
-    present = grouped.select("entry", "group").distinct()
-    several = present.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1").select("entry")
-    grouped = grouped.join(several, "entry").checkpoint()
-    one = grouped.select("entry", F.col("group").alias("group_a"), F.col("id").alias("a"))
-    other = grouped.select("entry", F.col("group").alias("group_b"), F.col("id").alias("b"))
-    between = one.join(other, "entry").where("group_a < group_b").select("a", "b").distinct()
-    further = _alike(between, classes).select("a", "b").checkpoint()
+        "entry", "number", "id", F.coalesce("component", "id").alias("group"))
+    several = grouped.groupBy("entry").agg(
+        F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    further = _between_groups(grouped.join(several.select("entry", "n"), "entry"), classes).checkpoint()
     links = links.union(confirm(further, texts, least_percent)).checkpoint()
 
     merged = connected_components(links)
