@@ -78,54 +78,57 @@ def _names(texts: DataFrame) -> DataFrame:
 
 
 def _runs(texts: DataFrame) -> DataFrame:
-    """(id, name, start, whole, bytes) of the runs whose name is in the text's array ``names``; ``whole`` is a hash of ``bytes``."""
+    """(id, name, seen, start, windows, whole) of the runs whose name is in the text's array ``names``.
+
+    ``whole`` is a hash of all bytes of the run; ``seen`` tells that a text with
+    a smaller id has the name too.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            shared = batch.column(2)
+            ids, shared = batch.column(0).to_numpy(), batch.column(2)
             for rows, offsets, data in slices(batch, "text"):
                 row, start, windows, names = window_runs(offsets, data)
                 bounds = np.searchsorted(row, np.arange(len(offsets)))
-                kept = np.zeros(len(row), bool)
+                kept, seen = np.zeros(len(row), bool), np.zeros(len(row), bool)
                 for i in range(len(offsets) - 1):
-                    wanted = shared[rows.start + i].values.to_numpy()
-                    kept[bounds[i] : bounds[i + 1]] = np.isin(names[bounds[i] : bounds[i + 1]], wanted)
-                row, start, names = row[kept], start[kept], names[kept]
-                size = windows[kept] + LENGTH - 1
-                ends = np.append(0, np.cumsum(size))
-                gathered = data[np.repeat(start - ends[:-1], size) + np.arange(ends[-1])]
-                pieces = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(gathered)])
+                    own, wanted = names[bounds[i] : bounds[i + 1]], shared[rows.start + i].values
+                    name, before = wanted.field("name").to_numpy(), wanted.field("seen").to_numpy(zero_copy_only=False)
+                    kept[bounds[i] : bounds[i + 1]] = np.isin(own, name)
+                    seen[bounds[i] : bounds[i + 1]] = np.isin(own, name[before])
+                row, start, windows, names = row[kept], start[kept], windows[kept], names[kept]
+                whole = RangeHasher(data).ranges(start, start + windows + LENGTH - 1).view(np.int64)
                 yield pa.record_batch([
-                    pa.array(ids[rows][row]), pa.array(names), pa.array(start - offsets[row]),
-                    pa.array(RangeHasher(data).ranges(start, start + size).view(np.int64)), pieces.cast(pa.binary())],
-                    names=["id", "name", "start", "whole", "bytes"])
+                    pa.array(ids[rows][row]), pa.array(names), pa.array(seen[kept]), pa.array(start - offsets[row]),
+                    pa.array(windows), pa.array(whole)], names=["id", "name", "seen", "start", "windows", "whole"])
 
-    return texts.select("id", "text", "names").mapInArrow(cut, "id long, name long, start long, whole long, bytes binary")
+    return texts.select("id", "text", "names").mapInArrow(
+        cut, "id long, name long, seen boolean, start long, windows long, whole long")
 
 
-def _windows(runs: DataFrame) -> DataFrame:
-    """(window, id, start) of every single window of the runs."""
+def _windows(texts: DataFrame) -> DataFrame:
+    """(window, id, start): the single windows of each text's ``runs``, an array of (start, windows)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for rows, offsets, data in slices(batch, "bytes"):
-                count = np.diff(offsets) - LENGTH + 1
-                row = np.repeat(np.arange(len(count)), count)
-                inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                at = offsets[row] + inside
+            ids, wanted = batch.column(0).to_numpy(), batch.column(2)
+            for rows, offsets, data in slices(batch, "text"):
+                runs = wanted[rows.start : rows.stop]
+                row = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+                start, count = (runs.flatten().field(f).to_numpy() for f in ("start", "windows"))
+                inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                row, start = np.repeat(row, count), np.repeat(start, count) + inside
+                at = offsets[row] + start
                 hashes = RangeHasher(data).ranges(at, at + LENGTH).view(np.int64)
-                yield pa.record_batch([pa.array(hashes), pa.array(ids[rows][row]), pa.array(starts[rows][row] + inside)],
-                                      names=["window", "id", "start"])
+                yield pa.record_batch([pa.array(hashes), pa.array(ids[rows][row]), pa.array(start)], names=["window", "id", "start"])
 
-    return runs.select("id", "start", "bytes").mapInArrow(split, "window long, id long, start long")
+    return texts.select("id", "text", "runs").mapInArrow(split, "window long, id long, start long")
 
 
-def _with_first(rows: DataFrame, rank: str) -> DataFrame:
-    """Add the smallest document id that has each rank."""
+def _with_first(rows: DataFrame, rank: str, how: str = "inner") -> DataFrame:
+    """Add the smallest document id of each rank that several documents have."""
     first = rows.groupBy(rank).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
-    return rows.join(first, rank)
+    return rows.join(first, rank, how)
 
 
 def repeated_ranges(texts: DataFrame) -> DataFrame:
@@ -133,19 +136,17 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     ``texts`` has unique ids and no two equal texts.
     """
-    shared = _with_first(_names(texts), "name").select("id", "name", (F.col("first") < F.col("id")).alias("seen")).checkpoint()
-    of_text = shared.groupBy("id").agg(F.collect_list("name").alias("names"))
-    involved = broadcast_if_small(shared.select("id").distinct())
-    runs = _runs(texts.join(involved, "id").join(of_text, "id")).checkpoint()
-    repeated = _with_first(runs.drop("bytes"), "whole").where("first < id").select(
-        "id", "start", "name", "whole").checkpoint()
-    size = F.octet_length("bytes")
-    whole = runs.join(repeated, ["id", "start", "name", "whole"], "left_semi").select(
-        "id", "start", (F.col("start") + size).alias("end"))
-    # Runs not repeated as a whole; one document stands for all that have the same run.
-    single = runs.join(repeated, ["id", "start", "name", "whole"], "left_anti")
-    open_names = single.join(shared.where("seen"), ["id", "name"], "left_semi").select("name").distinct()
-    parts = _with_first(_windows(single.join(open_names, "name", "left_semi")), "window").where("first < id").select(
+    shared = _with_first(_names(texts), "name").groupBy("id").agg(
+        F.collect_list(F.struct("name", (F.col("first") < F.col("id")).alias("seen"))).alias("names"))
+    runs = _with_first(_runs(texts.join(shared, "id")).checkpoint(), "whole", "left").select(
+        "id", "name", "seen", "start", "windows", F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("repeated")).checkpoint()
+    whole = runs.where("repeated").select("id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
+    # Of runs that several documents have, only the first document's are left.
+    single = runs.where("not repeated")
+    open_names = broadcast_if_small(single.where("seen").select("name").distinct())
+    to_split = single.join(open_names, "name", "left_semi").groupBy("id").agg(
+        F.collect_list(F.struct("start", "windows")).alias("runs"))
+    parts = _with_first(_windows(texts.join(to_split, "id")), "window").where("first < id").select(
         "id", "start", (F.col("start") + LENGTH).alias("end"))
     return whole.union(parts)
 
