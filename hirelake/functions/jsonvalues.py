@@ -18,8 +18,13 @@ _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
 def parse(c: ColumnLike) -> Column:
-    """Parse JSON text into a variant; NULL for invalid JSON."""
-    return F.try_parse_json(_col(c))
+    """Parse JSON text into a variant; NULL for invalid JSON.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array: anything after the value makes it invalid.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]")))
+    return F.when(at(wrapped, "$[1]").isNull(), at(wrapped, "$[0]"))
 
 
 def at(value: Column, path: str) -> Column:

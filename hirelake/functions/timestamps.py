@@ -18,13 +18,13 @@ _MICROS_PER_DAY = 86_400_000_000
 # Lenient Silver parsing: yyyy[-MM[-dd[(T| )HH:mm[:ss[.f{1,6}]][Z|+-HH:mm]]]]
 _LENIENT = (
     r"^(\d{4})(?:-(\d{2})(?:-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|[+-]\d{2}:\d{2})?)?)?)?\z"
 )
 
 # Feed ISO-8601 text: YYYY-MM-DD[(T| )hh[:mm[:ss[.fff|.ffffff]]][+-hh:mm]]
 _FEED_ISO = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{3}|\d{6}))?)?)?([+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2})(?::(\d{2})(?::(\d{2})(?:\.(\d{3}|\d{6}))?)?)?([+-]\d{2}:\d{2})?)?\z"
 )
 
 # Instants Python's datetime can represent: years 1 to 9999.

@@ -30,18 +30,24 @@ from hirelake.sources.snapshots import (
     completed_snapshots,
     mark_completed,
     snapshot_read,
+    snapshot_replace,
     snapshot_table,
     snapshot_write,
 )
 
 DEFAULT_WINDOW_DAYS = 30
 RUN_HOUR = time(12, 0)
+DATES_PER_WRITE = 30
 
 
 class NoPostingsError(RuntimeError):
     """Raised when an ingest run yields no posting at all; nothing is written."""
 
 
+def _groups(dates: list[date], size: int) -> list[list[date]]:
+    return [dates[i : i + size] for i in range(0, len(dates), size)]
+
+
 # ---------------------------------------------------------------- landing
 
 
@@ -168,9 +174,9 @@ def bronze_to_silver(lines: DataFrame, snapshot_date: date, run_time: datetime |
     run_time = run_time or utc_instant(snapshot_date, RUN_HOUR)
     window = B.bronze_window(lines, snapshot_date, window_days)
     rejects = B.bronze_rejects(window).withColumn("snapshot_date", F.lit(snapshot_date))
-    snapshot_write(rejects, rejects_uri)
+    snapshot_replace(rejects, rejects_uri, snapshot_date)
     stamped = snapshot_stamp(B.bronze_read(window), snapshot_date, run_time)
-    snapshot_write(latest_per_posting(stamped), silver_uri)
+    snapshot_replace(latest_per_posting(stamped), silver_uri, snapshot_date)
     return snapshot_read(snapshot_table(lines.sparkSession, silver_uri), snapshot_date).select(*SILVER_COLUMNS)
 
 
@@ -231,23 +237,24 @@ def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int) ->
 
 
 def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
-                    window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+                    window_days: int = DEFAULT_WINDOW_DAYS, again: bool = False,
+                    dates_per_write: int = DATES_PER_WRITE) -> DataFrame:
     """Build Silver for many snapshot dates in one job.
 
     Each date D sees only Bronze landed from D-(window_days-1) to D, with run
-    time D 12:00 UTC. Dates already finished under ``silver_uri`` are skipped,
-    so a restart after a stop redoes only what is missing; the pending dates are
-    built together (see :func:`_stamp_for_dates`) and written partitioned by date.
+    time D 12:00 UTC. Dates already finished under ``silver_uri`` are skipped
+    unless ``again`` is set, so a restart after a stop redoes only what is missing;
+    pending dates are marked finished after every ``dates_per_write`` of them, which are built together (see :func:`_stamp_for_dates`) and written partitioned by date.
     """
     spark = bronze.sparkSession
     wanted = sorted(set(dates))
-    pending = [d for d in wanted if d not in completed_snapshots(spark, silver_uri)]
-    if pending:
-        earliest = pending[0] - timedelta(days=window_days - 1)
-        source = bronze.where(F.col("ingest_date").between(F.lit(earliest), F.lit(pending[-1])))
-        stamped = _stamp_for_dates(source, pending, window_days)
+    done = set() if again else completed_snapshots(spark, silver_uri)
+    for dates_now in _groups([d for d in wanted if d not in done], dates_per_write):
+        earliest = dates_now[0] - timedelta(days=window_days - 1)
+        source = bronze.where(F.col("ingest_date").between(F.lit(earliest), F.lit(dates_now[-1])))
+        stamped = _stamp_for_dates(source, dates_now, window_days)
         snapshot_write(latest_per_posting(stamped), silver_uri, rebalance=True)
-        mark_completed(spark, silver_uri, pending)
+        mark_completed(spark, silver_uri, dates_now)
     table = snapshot_table(spark, silver_uri)
     return table.where(F.col("snapshot_date").isin(*wanted)).select(*SILVER_COLUMNS)
 
@@ -280,24 +287,25 @@ def silver_to_gold(silver: DataFrame, rules: DataFrame, snapshot_date: date, fac
     """
     spark = silver.sparkSession
     fact = fact_rows(snapshot_read(silver, snapshot_date))
-    snapshot_write(fact, fact_uri)
+    snapshot_replace(fact, fact_uri, snapshot_date)
     stored = snapshot_read(snapshot_table(spark, fact_uri), snapshot_date)
     demand = demand_by_role(posting_roles(stored, rules)).select(*DEMAND_COLUMNS)
-    snapshot_write(demand, demand_uri)
+    snapshot_replace(demand, demand_uri, snapshot_date)
     return stored
 
 
-def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri: str) -> DataFrame:
+def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri: str,
+                  again: bool = False, dates_per_write: int = DATES_PER_WRITE) -> DataFrame:
     """Build both marts for every Silver snapshot at once.
 
-    Snapshots already finished are skipped; the rest are built in one pass,
-    their fact rows written and read back for demand, and then marked finished.
+    Snapshots already finished are skipped unless ``again`` is set; the rest are
+    built ``dates_per_write`` at a time, their fact rows written and read back for
+    demand, and then marked finished.
     """
     spark = silver.sparkSession
-    done = completed_snapshots(spark, fact_uri)
+    done = set() if again else completed_snapshots(spark, fact_uri)
     all_dates = sorted(r[0] for r in silver.select("snapshot_date").distinct().collect())
-    pending = [d for d in all_dates if d not in done]
-    if pending:
+    for pending in _groups([d for d in all_dates if d not in done], dates_per_write):
         fact = fact_rows(silver.where(F.col("snapshot_date").isin(*pending)))
         snapshot_write(fact, fact_uri, rebalance=True)
         stored = snapshot_table(spark, fact_uri).where(F.col("snapshot_date").isin(*pending))
@@ -310,13 +318,15 @@ def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri
 
 
 def refresh_snapshot(lines: DataFrame, rules: DataFrame, snapshot_date: date, lake_uri: str,
-                     run_time: datetime | None = None, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+                     run_time: datetime | None = None, window_days: int = DEFAULT_WINDOW_DAYS,
+                     run: str | None = None) -> DataFrame:
     """Bronze lines to queryable Gold for one date, stopping at the first failure.
 
     Stage one builds Silver, stage two both marts, stage three registers the
-    marts as tables. One snapshot date and run time serve all stages. A stage
-    that finished is recorded, so a restart after a stop resumes at the first
-    unfinished stage. Returns the demand mart of the date.
+    marts as tables. One snapshot date and run time serve all stages. With a
+    ``run`` name, finished stages are recorded under it, and a call with the same
+    name after a stop resumes at the first unfinished one; any other call
+    rebuilds the date from the lines as they are now. Returns the demand mart of the date.
     """
     spark = lines.sparkSession
     root = lake_uri.rstrip("/")
@@ -329,12 +339,13 @@ def refresh_snapshot(lines: DataFrame, rules: DataFrame, snapshot_date: date, la
                                         demand_uri)),
         ("catalog", lambda: gold_register(spark, {"fact_job_posting": fact_uri, "demand_by_role": demand_uri})),
     ]
-    for name, run in stages:
-        log = f"{root}/_stages/{name}"
-        if snapshot_date in completed_snapshots(spark, log):
+    for name, build in stages:
+        log = f"{root}/_stages/{run}/{name}"
+        if run and snapshot_date in completed_snapshots(spark, log):
             continue
-        run()
-        mark_completed(spark, log, [snapshot_date])
+        build()
+        if run:
+            mark_completed(spark, log, [snapshot_date])
     gold_register(spark, {"demand_by_role": demand_uri})
     return snapshot_read(spark.table("demand_by_role"), snapshot_date).select(*DEMAND_COLUMNS)
 

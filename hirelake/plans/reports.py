@@ -393,14 +393,15 @@ FROM {_LATEST_FACT} GROUP BY 1 HAVING count(DISTINCT company) >= 2
 """
 
 
-def approx_company_postings(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_company_postings(fact: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct postings per raw company over all snapshots.
 
-    HyperLogLog++ sketches merge map-side, so a company holding a large share
-    of rows costs one small sketch per task.
+    HyperLogLog sketches of 2^``log_buckets`` buckets merge map-side, so a company
+    holding a large share of rows costs one small sketch per task. Small counts
+    are all but exact.
     """
     return fact.groupBy("company").agg(
-        F.approx_count_distinct("job_id", relative_error).cast("double").alias("postings_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("job_id", log_buckets)).cast("double").alias("postings_est")
     )
 
 

@@ -35,7 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach; jobs cut
     lineage and write their intermediate tables there. Only when it is unset (a
-    local session, as in tests) is a fresh local folder made and used instead.
+    local session, as in tests) is a fresh local folder made and used instead; on
+    a cluster that is an error.
     """
     context = spark.sparkContext
     current = context.getCheckpointDir()
@@ -43,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="hirelake-checkpoints-")
     context.setCheckpointDir(root)
     return context.getCheckpointDir() or root

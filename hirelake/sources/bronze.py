@@ -14,21 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.functions import lenient_timestamp, utc_date
+from hirelake.functions.jsonvalues import parse
 from hirelake.schemas import BRONZE_FIELDS, BRONZE_TEXT_SCHEMA
 
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(BRONZE_TEXT_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BLANK = r"^(?U)\s*$"
 
 
 def parse_line(line: Column) -> Column:
-    """A Bronze line parsed with the declared all-text schema."""
-    return F.from_json(line, _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    """A Bronze line parsed with the declared all-text schema; NULL unless it is one JSON object.
+
+    Read as the only element of an array, so text after the object is an error.
+    """
+    rows = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(BRONZE_TEXT_SCHEMA), _STRICT)
+    return F.when(F.size(rows) == 1, F.get(rows, F.lit(0)))
 
 
 def is_object(parsed: Column) -> Column:
     """Whether a parsed line was a JSON object (``{}`` included)."""
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def _typed_fields(parsed: Column) -> list[Column]:
@@ -67,7 +71,7 @@ def reject_reason(parsed: Column, line: Column) -> Column:
     return (
         F.when(line.isNull() | line.rlike(_BLANK), F.lit("blank"))
         .when(is_object(parsed), F.when(source_id.isNull() | (source_id == ""), F.lit("missing_id")))
-        .when(F.try_parse_json(line).isNull(), F.lit("invalid_json"))
+        .when(parse(line).isNull(), F.lit("invalid_json"))
         .otherwise(F.lit("not_object"))
     )
 
@@ -100,7 +104,8 @@ def bronze_quality(bronze: DataFrame) -> DataFrame:
     (source, day) and counts digests for the distinct rows. Only digests and
     flags travel, never whole rows.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in bronze.columns]), {"ignoreNullFields": "false"}), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in bronze.columns]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
     posted = F.col("posted_at")
     flags = {
         "missing_id": F.col("source_job_id").isNull() | (F.col("source_job_id") == ""),

@@ -6,22 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _schema_of_files(spark: SparkSession, uri: str):
-    return spark.read.parquet(uri).schema
-
-
 def register_table(spark: SparkSession, name: str, uri: str) -> None:
     """Make the Parquet folder ``uri`` queryable as table ``name`` with every
     partition on disk, including ones added since the last registration.
 
-    The table is external: dropping it to pick up a schema change never
-    removes data.
+    An earlier registration is replaced, so the table always shows this folder
+    with its present schema. Registered tables are external: replacing one never
+    removes data. A managed table of that name is left alone and raises an error.
     """
     if spark.catalog.tableExists(name):
-        if spark.table(name).schema != _schema_of_files(spark, uri):
-            spark.sql(f"DROP TABLE {name}")
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, path=uri, source="parquet")
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=uri, source="parquet")
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 

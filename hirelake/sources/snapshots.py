@@ -35,6 +35,12 @@ def snapshot_write(df: DataFrame, uri: str, partition: str = PARTITION, rebalanc
     )
 
 
+def snapshot_replace(df: DataFrame, uri: str, snapshot_date: date, partition: str = PARTITION) -> None:
+    """Make ``df`` the whole content of one snapshot, also when it has no rows."""
+    rows = df.where(F.col(partition) == F.lit(snapshot_date)).drop(partition)
+    rows.write.mode("overwrite").parquet(f"{uri.rstrip('/')}/{partition}={snapshot_date.isoformat()}")
+
+
 def snapshot_table(spark: SparkSession, uri: str) -> DataFrame:
     """All snapshots of a partitioned table."""
     return spark.read.parquet(uri)

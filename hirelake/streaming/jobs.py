@@ -16,13 +16,12 @@ _BATCH = "batch_id"
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` or ``<name>*.parquet``
-    of ``folder`` as they appear, ``files_per_batch`` files per micro-batch."""
+    """Stream the Parquet files ``<name>*.parquet`` of ``folder``, or the part files
+    of folders so named, as they appear, ``files_per_batch`` files per micro-batch."""
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
 

@@ -192,7 +192,7 @@ def test_json_identifier_matches_plain_python(spark, values):
     bodies = [json.dumps({"id": v}) for v in values] + ['{"id": 12.50}', '{"id": 1e3}', '{"other": 1}']
     rows = one_column(spark, bodies).select("v", J.identifier(J.parse("v"), "$.id")).collect()
     for body, got in rows:
-        assert got == plain.get_id(json.loads(body), "id"), body
+        assert got == plain.id_text(json.loads(body), "id"), body
 
 
 _HTML_PIECES = st.sampled_from(["<p>", "</p>", "<b class='x'>", "&amp;", "&lt;", "&gt;", "&nbsp;", "&#160;",

@@ -84,8 +84,8 @@ def test_refresh_snapshot_resumes(spark, small, tmp_path):
     lines, rules = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("bronze_lines", "role_rules")]
     day = E.SNAPSHOT_DATE
     lake = str(tmp_path / "lake")
-    first = multiset(jobs.refresh_snapshot(lines, rules, day, lake))
-    again = multiset(jobs.refresh_snapshot(lines, rules, day, lake))
+    first = multiset(jobs.refresh_snapshot(lines, rules, day, lake, run="morning"))
+    again = multiset(jobs.refresh_snapshot(lines, rules, day, lake, run="morning"))
     assert first == again and first
     silver = spark.read.parquet(f"{lake}/silver/jobs")
     fact = gold.fact_rows(silver)

@@ -44,10 +44,10 @@ def test_json_fields_on_bronze(spark, scale):
         except ValueError:
             body = None
         if isinstance(body, dict):
-            raw_id = plain.get_id(body, "id") if "id" in body else plain.get_id(body, "slug")
-            title = plain.get_text(body, "title") if plain.get_text(body, "title") is not None else plain.get_text(
+            raw_id = plain.id_text(body, "id") if "id" in body else plain.id_text(body, "slug")
+            title = plain.typed(body, "title") if plain.typed(body, "title") is not None else plain.typed(
                 body, "text")
-            remote = plain.get_true(body, "isRemote") if "isRemote" in body else plain.get_true(body, "remote")
+            remote = (plain.typed(body, "isRemote", kind=bool) is True) if "isRemote" in body else (plain.typed(body, "remote", kind=bool) is True)
         else:
             raw_id = title = remote = None
         want[(r["source"], r["source_job_id"], r["ingest_date"], raw_id, title, remote)] += 1
