@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from hirelake.session import checkpoint_root
 
 CACHE_SCHEMA = "content string, n_tokens long, tokenizer string"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def tokenizer_version(path: str) -> str:
