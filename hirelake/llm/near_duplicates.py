@@ -11,7 +11,7 @@ A large group of near copies meets in the same entries many times over. Its
 members are first compared with one leader each; only entries that still hold
 several groups are searched for further pairs, and only between groups. That
 loses no link that could join two groups. The search compares members in blocks
-of bounded size by a longer signature of 512 bits and returns a pair once, from
+of bounded size by a longer signature of 1,024 bits and returns a pair once, from
 the first entry that its documents share.
 """
 
@@ -34,10 +34,10 @@ WIDTH = 5
 LEAST_PERCENT = 85
 CHUNKS, CHUNK_VALUES = 8, 6
 VALUES = CHUNKS * CHUNK_VALUES
-# Signature bits for the comparison of pairs: linked documents differ in 38 of
-# 512 on average, with a standard deviation of 6.
-BITS = 512
-MOST_BITS_DIFFERENT = 64
+# Signature bits for the comparison of pairs: documents at the limit differ in 77
+# of 1,024 on average, with a standard deviation of 8.4.
+BITS = 1024
+MOST_BITS_DIFFERENT = 112
 BLOCK_ROWS = 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -213,7 +213,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, least_percent: int = LEAST_PERCEN
 
     ``docs`` has the columns id and text. Only texts that occur in a pair are read again.
     """
-    needed = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    needed = broadcast_if_small(pairs.select(F.col("a").alias("id")).distinct().union(pairs.select("b").distinct()).distinct())
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
