@@ -11,7 +11,10 @@ of a prefix, and ranks runs of neighbouring positions together:
 2. The remaining runs are ranked by all their bytes. A run that an earlier
    document has too is repeated as a whole.
 3. Where a passage begins or ends, runs differ though some of their windows
-   agree. Only for those names single windows are ranked by their 50 bytes.
+   agree. Windows of those names are named again, by longer parts, which cuts
+   runs shorter and leaves out nearly all that agree by chance.
+4. Only for the names that are still shared, single windows are ranked by
+   their 50 bytes.
 """
 
 from __future__ import annotations
@@ -26,20 +29,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.joins import broadcast_if_small
+from hirelake.llm.shuffles import frees_shuffles
 from hirelake.llm.textarrays import RangeHasher, slices
 from hirelake.session import checkpoint_root
 
 LENGTH = 50
 PART = 16
+LONG_PART = 42
 
 
-def window_runs(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, windows, name) of each run of neighbouring windows with equal names, within one text."""
+def window_runs(offsets: np.ndarray, data: np.ndarray, part: int = PART) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, windows, name) of each run of neighbouring windows with equal names, within one text.
+
+    A window's name is the smallest hash of its parts of ``part`` bytes.
+    """
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
         return none, none, none, none
-    least = RangeHasher(data).windows(PART)
-    width, reach = 1, LENGTH - PART + 1
+    least = RangeHasher(data).windows(part)
+    width, reach = 1, LENGTH - part + 1
     while width < reach:
         step = min(width, reach - width)
         least = np.minimum(least[:-step], least[step:])
@@ -106,6 +114,29 @@ def _runs(texts: DataFrame) -> DataFrame:
         cut, "id long, name long, seen boolean, start long, windows long, whole long")
 
 
+def _shorter_runs(texts: DataFrame) -> DataFrame:
+    """(name, id, start, windows): runs by longer parts that reach into each text's ``runs``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, wanted = batch.column(0).to_numpy(), batch.column(2)
+            for rows, offsets, data in slices(batch, "text"):
+                runs = wanted[rows.start : rows.stop]
+                first, count = (runs.flatten().field(f).to_numpy() for f in ("start", "windows"))
+                first = first + np.repeat(offsets[:-1], runs.value_lengths().to_numpy())
+                change = np.zeros(len(data) + 1, np.int32)
+                np.add.at(change, first, 1)
+                np.add.at(change, first + count, -1)
+                inside = np.concatenate([[0], np.cumsum(np.cumsum(change[:-1]) > 0)])
+                row, start, windows, names = window_runs(offsets, data, LONG_PART)
+                kept = inside[start + windows] > inside[start]
+                row, start, windows, names = row[kept], start[kept], windows[kept], names[kept]
+                yield pa.record_batch([pa.array(names), pa.array(ids[rows][row]), pa.array(start - offsets[row]), pa.array(windows)],
+                                      names=["name", "id", "start", "windows"])
+
+    return texts.select("id", "text", "runs").mapInArrow(cut, "name long, id long, start long, windows long")
+
+
 def _windows(texts: DataFrame) -> DataFrame:
     """(window, id, start): the single windows of each text's ``runs``, an array of (start, windows)."""
 
@@ -131,21 +162,25 @@ def _with_first(rows: DataFrame, rank: str, how: str = "inner") -> DataFrame:
     return rows.join(first, rank, how)
 
 
+def _runs_by_text(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+
+
 def repeated_ranges(texts: DataFrame) -> DataFrame:
     """(id, start, end) of byte ranges that are repeated from texts with a smaller id; they may overlap.
 
     ``texts`` has unique ids and no two equal texts.
     """
     shared = _with_first(_names(texts), "name").groupBy("id").agg(
-        F.collect_list(F.struct("name", (F.col("first") < F.col("id")).alias("seen"))).alias("names"))
+        F.collect_list(F.struct("name", (F.col("first") < F.col("id")).alias("seen"))).alias("names")).checkpoint()
     runs = _with_first(_runs(texts.join(shared, "id")).checkpoint(), "whole", "left").select(
         "id", "name", "seen", "start", "windows", F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("repeated")).checkpoint()
     whole = runs.where("repeated").select("id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
     # Of runs that several documents have, only the first document's are left.
     single = runs.where("not repeated")
     open_names = broadcast_if_small(single.where("seen").select("name").distinct())
-    to_split = single.join(open_names, "name", "left_semi").groupBy("id").agg(
-        F.collect_list(F.struct("start", "windows")).alias("runs"))
+    to_name = _runs_by_text(single.join(open_names, "name", "left_semi"))
+    to_split = _runs_by_text(_with_first(_shorter_runs(texts.join(to_name, "id")), "name")).checkpoint()
     parts = _with_first(_windows(texts.join(to_split, "id")), "window").where("first < id").select(
         "id", "start", (F.col("start") + LENGTH).alias("end"))
     return whole.union(parts)
@@ -161,6 +196,7 @@ def cut_ranges(text: str | None, starts: np.ndarray, ends: np.ndarray) -> tuple[
     return data[~covered].tobytes(), int(covered[0]) + int((covered[1:] & ~covered[:-1]).sum())
 
 
+@frees_shuffles
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = False) -> DataFrame:
     """One row per document: key, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
