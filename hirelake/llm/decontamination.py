@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.joins import broadcast_if_small
 from hirelake.llm.shingles import plain_words, shingles
+from hirelake.llm.shuffles import frees_shuffles
 
 CONTAINED_FROM = 0.8
 WIDTH = 5
@@ -30,6 +31,7 @@ def item_sketches(items: DataFrame, threshold: float = CONTAINED_FROM) -> DataFr
         F.floor((1 - threshold) * most + 1e-9) + 1).cast("int")))
 
 
+@frees_shuffles
 def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                item_text: str = "text", threshold: float = CONTAINED_FROM) -> DataFrame:
     """One row per document and item it contains: both keys, ``n_shingles`` of the item and ``containment``.

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.joins import broadcast_if_small
+from hirelake.llm.shuffles import frees_shuffles
 from hirelake.llm.textarrays import RangeHasher, mix, slices
 from hirelake.operators.graph import connected_components
 from hirelake.session import checkpoint_root
@@ -236,6 +237,7 @@ def confirm(pairs: DataFrame, docs: DataFrame, least_percent: int = LEAST_PERCEN
     return pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(similar("set_a", "set_b")).select("a", "b")
 
 
+@frees_shuffles
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", least_percent: int = LEAST_PERCENT) -> DataFrame:
     """One row per document: key, ``n_shingles``, ``component_id`` and ``kept``.
 
