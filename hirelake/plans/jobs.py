@@ -9,8 +9,9 @@ the same contents.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from hirelake.schemas import DEMAND_COLUMNS, SILVER_COLUMNS, STAMPED_COLUMNS
 from hirelake.sources import bronze as B
 from hirelake.sources.catalog import gold_register, partition_rows
 from hirelake.sources.feeds import flatten_pages
-from hirelake.sources.pages import board_run_outcomes, feed_fetch, run_ingest_dates
+from hirelake.sources.pages import MAX_PAGES, board_run_outcomes, feed_fetch, run_ingest_dates
 from hirelake.sources.registry import board_registry
 from hirelake.sources.snapshots import (
     completed_snapshots,
@@ -38,6 +39,9 @@ from hirelake.sources.snapshots import (
 DEFAULT_WINDOW_DAYS = 30
 RUN_HOUR = time(12, 0)
 DATES_PER_WRITE = 30
+BROADCAST_RUNS = 1_000_000
+
+_log = logging.getLogger(__name__)
 
 
 class NoPostingsError(RuntimeError):
@@ -51,15 +55,24 @@ def _groups(dates: list[date], size: int) -> list[list[date]]:
 # ---------------------------------------------------------------- landing
 
 
-def union_feeds(boards: DataFrame, pages: DataFrame) -> DataFrame:
+def _saved_outcomes(boards: DataFrame, pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """The outcomes of all board-runs, stored so that page bodies are judged once."""
+    checkpoint_root(pages.sparkSession)
+    return board_run_outcomes(boards, pages, max_pages).checkpoint()
+
+
+def union_feeds(boards: DataFrame, pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Bronze rows of every page kept by :func:`feed_fetch`, each tagged with
-    its run and the run's landing day (UTC date of its earliest fetch)."""
-    kept = feed_fetch(boards, pages)
-    rows = flatten_pages(kept, "run_id", "pos")
-    return rows.join(run_ingest_dates(pages), "run_id")
+    its run and the run's landing day (UTC date of its earliest fetch).
 
+    The list of runs is counted and broadcast, so that postings stay where they
+    are; only beyond a million runs are they shuffled."""
+    rows = flatten_pages(feed_fetch(boards, pages, outcomes), "run_id", "pos")
+    dates = run_ingest_dates(pages)
+    return rows.join(F.broadcast(dates) if dates.count() <= BROADCAST_RUNS else dates, "run_id")
 
-def ingest_counts(boards: DataFrame, pages: DataFrame) -> DataFrame:
+
+def ingest_counts(boards: DataFrame, pages: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
     """Postings landed per board, per source and overall for each ingest run,
     with failed boards counted.
 
@@ -74,9 +87,9 @@ def ingest_counts(boards: DataFrame, pages: DataFrame) -> DataFrame:
         board_runs = registry.crossJoin(F.broadcast(runs))
     else:
         board_runs = F.broadcast(registry).crossJoin(runs)
-    outcomes = board_run_outcomes(boards, pages)
+    outcomes = _saved_outcomes(boards, pages) if outcomes is None else outcomes
     landed = (
-        flatten_pages(feed_fetch(boards, pages), "run_id", "pos")
+        flatten_pages(feed_fetch(boards, pages, outcomes), "run_id", "pos")
         .groupBy("run_id", "pos").agg(F.count("*").alias("postings"))
     )
     per_board = (
@@ -104,9 +117,9 @@ def board_health(boards: DataFrame, pages: DataFrame) -> DataFrame:
     """Fetch history of each registry board across all ingest runs."""
     kept_pages = pages.join(boards.select("pos"), "pos", "left_semi")
     runs = kept_pages.groupBy("pos").agg(F.count_distinct("run_id").alias("runs"))
-    outcomes = board_run_outcomes(boards, pages)
+    outcomes = _saved_outcomes(boards, pages)
     landed = (
-        flatten_pages(feed_fetch(boards, pages), "run_id", "pos")
+        flatten_pages(feed_fetch(boards, pages, outcomes), "run_id", "pos")
         .groupBy("run_id", "pos").agg(F.count("*").alias("postings"))
     )
     kept = ~F.col("failed") & (F.col("pages_used") > 0)
@@ -134,11 +147,13 @@ def board_health(boards: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def land_bronze(boards: DataFrame, pages: DataFrame, bronze_uri: str, run_id: int | None = None,
-                limit: int = 0) -> tuple[DataFrame, DataFrame]:
+                limit: int = 0, max_pages: int = MAX_PAGES) -> tuple[DataFrame, DataFrame]:
     """Land one ingest run's saved pages as Bronze NDJSON, per source and day.
 
     ``run_id`` defaults to the newest run; ``limit`` caps the registry as in
-    :func:`board_registry`. Failed boards are dropped and the others kept. If
+    :func:`board_registry` and ``max_pages`` the pages taken of the global feed.
+    Failed boards are dropped and the others kept; boards that fail because a
+    page is too large to parse are logged as a warning. If
     the run yields no posting at all, :class:`NoPostingsError` is raised and
     nothing is written. Returns the landed rows and the run's ingest counts.
     """
@@ -146,31 +161,39 @@ def land_bronze(boards: DataFrame, pages: DataFrame, bronze_uri: str, run_id: in
     if run_id is None:
         run_id = pages.select(F.max("run_id")).first()[0]
     run_pages = pages.where(F.col("run_id") == F.lit(run_id))
-    checkpoint_root(pages.sparkSession)
+    outcomes = _saved_outcomes(registry, run_pages, max_pages)
+    oversized = outcomes.where("oversized").count()
+    if oversized:
+        _log.warning("ingest run %s: %d boards left out, each with a page too large to parse", run_id, oversized)
     # Materialise the run's rows once in the shared checkpoint folder: the
     # emptiness check, the write and the returned rows all read that copy.
-    rows = union_feeds(registry, run_pages).select(
+    rows = union_feeds(registry, run_pages, outcomes).select(
         "ingest_date", "source", "board_token", "source_job_id", "company", "title", "location",
         "remote", "description", "apply_url", "posted_at", "raw_json",
     ).checkpoint()
     if rows.isEmpty():
         raise NoPostingsError(f"ingest run {run_id} yielded no postings")
     B.bronze_write(rows, bronze_uri)
-    return rows, ingest_counts(registry, run_pages)
+    return rows, ingest_counts(registry, run_pages, outcomes)
 
 
 # ---------------------------------------------------------------- Silver
 
 
-def bronze_to_silver(lines: DataFrame, snapshot_date: date, run_time: datetime | None, silver_uri: str,
+def _today() -> date:
+    return datetime.now(UTC).date()
+
+
+def bronze_to_silver(lines: DataFrame, snapshot_date: date | None, run_time: datetime | None, silver_uri: str,
                      rejects_uri: str, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Build and write one Silver snapshot from Bronze lines.
 
-    Lines landed in the window ending at ``snapshot_date`` are parsed with the
+    Lines landed in the window ending at ``snapshot_date`` (today in UTC if None) are parsed with the
     declared schema; lines that cannot become Silver rows go to the quarantine
     table at ``rejects_uri`` with their reason. Silver is written partitioned by
     ``snapshot_date``, replacing only that date, and read back.
     """
+    snapshot_date = snapshot_date or _today()
     run_time = run_time or utc_instant(snapshot_date, RUN_HOUR)
     window = B.bronze_window(lines, snapshot_date, window_days)
     rejects = B.bronze_rejects(window).withColumn("snapshot_date", F.lit(snapshot_date))
@@ -276,16 +299,17 @@ def silver_merge_job(silver: DataFrame, bronze: DataFrame, landing_day: date, si
 # ---------------------------------------------------------------- Gold
 
 
-def silver_to_gold(silver: DataFrame, rules: DataFrame, snapshot_date: date, fact_uri: str,
+def silver_to_gold(silver: DataFrame, rules: DataFrame, snapshot_date: date | None, fact_uri: str,
                    demand_uri: str) -> DataFrame:
     """Build and write the fact and demand marts of one snapshot.
 
-    Reads only partition ``snapshot_date`` of Silver. The fact mart is written
+    Reads only partition ``snapshot_date`` (today in UTC if None) of Silver. The fact mart is written
     first and read back for the demand mart, so the dedup is computed once and
     the role match reads two columns of stored Parquet. Reruns replace only
     that date's partitions.
     """
     spark = silver.sparkSession
+    snapshot_date = snapshot_date or _today()
     fact = fact_rows(snapshot_read(silver, snapshot_date))
     snapshot_replace(fact, fact_uri, snapshot_date)
     stored = snapshot_read(snapshot_table(spark, fact_uri), snapshot_date)
@@ -317,10 +341,10 @@ def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri
 # ---------------------------------------------------------------- refresh
 
 
-def refresh_snapshot(lines: DataFrame, rules: DataFrame, snapshot_date: date, lake_uri: str,
+def refresh_snapshot(lines: DataFrame, rules: DataFrame, snapshot_date: date | None, lake_uri: str,
                      run_time: datetime | None = None, window_days: int = DEFAULT_WINDOW_DAYS,
                      run: str | None = None) -> DataFrame:
-    """Bronze lines to queryable Gold for one date, stopping at the first failure.
+    """Bronze lines to queryable Gold for one date (today in UTC if None), stopping at the first failure.
 
     Stage one builds Silver, stage two both marts, stage three registers the
     marts as tables. One snapshot date and run time serve all stages. With a
@@ -332,6 +356,7 @@ def refresh_snapshot(lines: DataFrame, rules: DataFrame, snapshot_date: date, la
     root = lake_uri.rstrip("/")
     silver_uri, rejects_uri = f"{root}/silver/jobs", f"{root}/silver/rejects"
     fact_uri, demand_uri = f"{root}/gold/fact_job_posting", f"{root}/gold/demand_by_role"
+    snapshot_date = snapshot_date or _today()
     run_time = run_time or utc_instant(snapshot_date, RUN_HOUR)
     stages = [
         ("silver", lambda: bronze_to_silver(lines, snapshot_date, run_time, silver_uri, rejects_uri, window_days)),

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.schemas import FEED_SOURCES, GLOBAL_FEED
 
 
+def read_boards(spark: SparkSession, uri: str) -> DataFrame:
+    """A registry ``(pos, source, token, company)`` from a JSON document whose
+    list ``boards`` holds objects with source, token and company."""
+    document = spark.read.schema("boards array<struct<source string, token string, company string>>").json(uri, multiLine=True)
+    return document.select(F.posexplode("boards").alias("pos", "board")).select(F.col("pos").cast("long"), "board.*")
+
+
 def board_registry(boards: DataFrame, limit: int = 0) -> DataFrame:
     """Clean a registry ``(pos, source, token, company)`` into the boards to poll.
 

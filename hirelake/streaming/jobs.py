@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelake.functions import content_hash, lenient_timestamp, posting_id
-from hirelake.operators.gold import posting_roles
+from hirelake.operators.gold import demand_by_role, posting_roles
 from hirelake.operators.ordering import first_per_key
 from hirelake.sources.bronze import bronze_read, is_object, parse_line
 
@@ -37,15 +37,20 @@ def _run(result: DataFrame, mode: str, sink, checkpoint: str) -> None:
     ``checkpoint`` with the stream's progress.
     """
     spark = result.sparkSession
-    if "HDFSBackedStateStoreProvider" in (spark.conf.get(_STATE_STORE, None) or "HDFSBackedStateStoreProvider"):
+    store = spark.conf.get(_STATE_STORE)
+    if "HDFSBackedStateStoreProvider" in store:
         spark.conf.set(_STATE_STORE, _ROCKSDB)
-    query = (
-        result.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    try:
+        # A query takes over the session's settings when it starts.
+        query = (
+            result.writeStream.outputMode(mode)
+            .foreachBatch(sink)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(_STATE_STORE, store)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -156,7 +161,6 @@ def stream_role_demand(fact: DataFrame, rules: DataFrame, output_uri: str, check
     role) is remembered once in state, so a posting seen again never counts
     twice; the (small) demand table is replaced after every micro-batch.
     """
-    pairs = posting_roles(fact, rules).dropDuplicates(["snapshot_date", "job_id", "role"])
-    demand = pairs.groupBy("snapshot_date", "role").agg(F.count("*").alias("job_count"))
+    demand = demand_by_role(posting_roles(fact, rules))
     _run(demand, "complete", _replace_table(output_uri), checkpoint)
     return fact.sparkSession.read.parquet(output_uri)

@@ -6,6 +6,7 @@ import json
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import plain
 from conftest import data_folder
@@ -184,3 +185,30 @@ def test_ingest_counts_and_board_health_match_plain_python(spark, scale):
         assert health[pos]["failed_runs"] == sum(v["failed"] for v in outcomes.values())
         assert health[pos]["empty_runs"] == sum(landed[(run, pos)] == 0 for run in ok_runs)
         assert health[pos]["last_ok_run"] == (max(ok_runs) if ok_runs else None)
+
+
+PAGE = "fetch_id long, run_id long, pos long, page int, source string, token string, company string, body string, error string, fetched_at timestamp"
+
+
+def test_global_feed_pages_up_to_the_given_depth(spark):
+    # Made-up pages; each but the last links the next one.
+    bodies = ['{"data": [], "links": {"next": "more"}}'] * 3 + ['{"data": []}']
+    rows = [(n, 1, 0, n, "arbeitnow", "", None, body, None, None) for n, body in enumerate(bodies, 1)]
+    saved, boards = spark.createDataFrame(rows, PAGE), spark.createDataFrame([(0,)], "pos long")
+    used = lambda depth: sorted(r.page for r in pages.feed_fetch(boards, saved, max_pages=depth).collect())
+    assert [used(depth) for depth in (1, 2, 3, 6)] == [[1], [1, 2], [1, 2, 3], [1, 2, 3, 4]]
+
+
+def test_pages_too_large_to_parse_are_told_from_invalid_ones(spark):
+    rows = [(n, 1, n, 1, "lever", "", None, body, None, None) for n, body in enumerate(["[]", "[", "long"])]
+    saved = spark.createDataFrame(rows, PAGE).withColumn("body", F.when(
+        F.col("body") == "long", F.concat(F.lit('["'), F.repeat(F.lit("x"), 30_000_000), F.lit('"]'))).otherwise(F.col("body")))
+    outcomes = pages.board_run_outcomes(saved.select("pos"), saved).orderBy("pos").collect()
+    assert [(r.failed, r.oversized) for r in outcomes] == [(False, False), (True, False), (True, True)]
+
+
+def test_boards_are_read_from_a_json_document(spark, tmp_path):
+    listed = [{"source": "Lever", "token": "acme", "company": "Acme"}, {"source": "ashby", "token": "b"}]
+    (tmp_path / "boards.json").write_text(json.dumps({"boards": listed}, indent=1))
+    got = registry.read_boards(spark, str(tmp_path / "boards.json")).orderBy("pos").collect()
+    assert [tuple(r) for r in got] == [(0, "Lever", "acme", "Acme"), (1, "ashby", "b", None)]
