@@ -54,9 +54,13 @@ def _hashes(kept: Column, scale: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), of)
 
 
-def fingerprints(texts: DataFrame, key: list[str], text: str = "text", corpus: DataFrame | None = None) -> DataFrame:
+def fingerprints(texts: DataFrame, key: list[str], text: str = "text", corpus: DataFrame | None = None,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct key: ``scale``, ``coarse`` and ``fine`` hashes, and ``fingerprint`` as text.
 
+    Columns named in ``carry`` follow their key into the result. They travel with
+    one term of each text only, so wide ones cost little.
+
     The lexicon comes from ``corpus`` (a DataFrame with the same text column),
     by default the texts themselves. ``fine`` holds the hashes over lexicon
     parts half as large; they let texts of different length be compared. A text
@@ -65,17 +69,20 @@ def fingerprints(texts: DataFrame, key: list[str], text: str = "text", corpus: D
     """
     corpus = texts if corpus is None else corpus
     known = lexicon(corpus.select(terms(F.col(text)).alias("terms")))
-    all_terms = texts.select(*key, terms(F.col(text)).alias("terms")).withColumn("scale", _scale(F.size("terms")))
-    kept = all_terms.select(*key, "scale", F.explode_outer(
-        F.filter("terms", lambda t: _part(t, F.col("scale")) < PARTS)).alias("term"))
+    all_terms = texts.select(*key, *carry, terms(F.col(text)).alias("terms")).withColumn("scale", _scale(F.size("terms")))
+    kept = all_terms.select(*key, *carry, "scale", F.posexplode_outer(
+        F.filter("terms", lambda t: _part(t, F.col("scale")) < PARTS)).alias("place", "term"))
+    is_first = F.coalesce("place", F.lit(0)) == 0
+    kept = kept.select(*key, "scale", "term", *(F.when(is_first, F.col(c)).alias(c) for c in carry))
     looked_up = kept.join(known, "term", "left").groupBy(*key, "scale").agg(
         F.array_sort(F.collect_set(F.when(F.col("in_band"), F.col("term")))).alias("banded"),
-        F.array_sort(F.collect_set("term")).alias("all"))
-    chosen = looked_up.select(*key, "scale", F.when(F.size("banded") > 0, F.col("banded")).otherwise(F.col("all")).alias("kept"))
-    hashed = chosen.select(*key, "scale", _hashes(F.col("kept"), F.col("scale")).alias("coarse"),
+        F.array_sort(F.collect_set("term")).alias("all"), *(F.max(c).alias(c) for c in carry))
+    chosen = looked_up.select(*key, *carry, "scale",
+                              F.when(F.size("banded") > 0, F.col("banded")).otherwise(F.col("all")).alias("kept"))
+    hashed = chosen.select(*key, *carry, "scale", _hashes(F.col("kept"), F.col("scale")).alias("coarse"),
                            _hashes(F.col("kept"), F.col("scale") + 1).alias("fine"), F.size("kept").alias("n_kept"))
     written = F.concat_ws(".", F.transform("coarse", lambda h: F.coalesce(F.hex(h), F.lit("-"))))
-    return hashed.select(*key, "scale", "coarse", "fine", F.when(F.col("n_kept") == 0, F.lit("")).otherwise(
+    return hashed.select(*key, *carry, "scale", "coarse", "fine", F.when(F.col("n_kept") == 0, F.lit("")).otherwise(
         F.concat_ws(":", F.col("scale").cast("string"), written)).alias("fingerprint"))
 
 
