@@ -9,9 +9,10 @@ from that cache are encoded, each once, and appended to it.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,7 @@ from hirelake.session import checkpoint_root
 
 CACHE_SCHEMA = "content string, n_tokens long, tokenizer string"
 REMEMBERED_WORDS = 500_000
+TEXTS_AT_ONCE = 64
 
 
 def tokenizer_version(path: str) -> str:
@@ -46,7 +48,10 @@ def _read_cache(spark: SparkSession, cache: str, version: str) -> DataFrame:
 
 
 def _counter(file_name: str, words_apart: bool):
-    """Token counts of a list of texts by the tokenizer shipped as ``file_name``."""
+    """A function from an Arrow array of texts to their token counts by the tokenizer shipped as ``file_name``.
+
+    Texts leave the array one or a few at a time, so that a task holds one copy of a batch.
+    """
     path = SparkFiles.get(file_name)
     if file_name.endswith(".model"):
         import sentencepiece
@@ -54,6 +59,8 @@ def _counter(file_name: str, words_apart: bool):
         processor = sentencepiece.SentencePieceProcessor(model_file=path)
         encode = lambda texts: [len(ids) for ids in processor.encode(texts, num_threads=1)]
     else:
+        # A task has one core; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
@@ -61,13 +68,14 @@ def _counter(file_name: str, words_apart: bool):
         tokenizer.no_padding()
         encode = lambda texts: [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     if not words_apart:
-        return encode
+        return lambda texts: [n for start in range(0, len(texts), TEXTS_AT_ONCE)
+                              for n in encode([t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()])]
     known: dict[bytes, int] = {}
 
-    def by_word(texts: list[str]) -> list[int]:
+    def by_word(texts: pa.Array) -> list[int]:
         result = []
-        for text in texts:
-            words = text.encode().split()
+        for text in texts.cast(pa.large_binary()):
+            words = (text.as_py() or b"").split()
             new = [w for w in set(words) if w not in known]
             if new:
                 if len(known) + len(new) > REMEMBERED_WORDS:
@@ -108,13 +116,14 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id
     misses = misses.select("content", F.col("first.key").alias("miss_key"))
     to_encode = texts.join(misses, F.col("key").eqNullSafe(F.col("miss_key")) & (content == F.col("content")))
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(name, words_apart)
-        for frame in frames:
-            yield pd.DataFrame({"content": frame["content"], "n_tokens": counter(frame["text"].fillna("").tolist()),
-                                "tokenizer": version})
+        for batch in batches:
+            counts = pa.array(counter(batch.column("text")), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("content"), counts, pa.repeat(version, len(batch))],
+                                             names=["content", "n_tokens", "tokenizer"])
 
-    to_encode.select("content", "text").mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    to_encode.select("content", "text").mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
     counts = _read_cache(spark, cache, version)
     return digests.join(counts, "content").select(
         F.col("key").alias(key), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
