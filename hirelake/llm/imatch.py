@@ -54,6 +54,16 @@ def _hashes(kept: Column, scale: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), of)
 
 
+def _has_hashes(coarse: Column) -> Column:
+    return F.exists(coarse, lambda h: h.isNotNull())
+
+
+def fingerprint_text(scale: Column, coarse: Column) -> Column:
+    """A fingerprint's hashes as one string; empty for a text without terms."""
+    written = F.concat_ws(".", F.transform(coarse, lambda h: F.coalesce(F.hex(h), F.lit("-"))))
+    return F.when(_has_hashes(coarse), F.concat_ws(":", scale.cast("string"), written)).otherwise("")
+
+
 def fingerprints(texts: DataFrame, key: list[str], text: str = "text", corpus: DataFrame | None = None,
                  carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct key: ``scale``, ``coarse`` and ``fine`` hashes, and ``fingerprint`` as text.
@@ -74,20 +84,19 @@ def fingerprints(texts: DataFrame, key: list[str], text: str = "text", corpus: D
         F.filter("terms", lambda t: _part(t, F.col("scale")) < PARTS)).alias("place", "term"))
     is_first = F.coalesce("place", F.lit(0)) == 0
     kept = kept.select(*key, "scale", "term", *(F.when(is_first, F.col(c)).alias(c) for c in carry))
-    looked_up = kept.join(known, "term", "left").groupBy(*key, "scale").agg(
+    # Dealt by the first key column alone, so that texts sharing it can be compared without another shuffle.
+    looked_up = kept.join(known, "term", "left").repartition(key[0]).groupBy(*key, "scale").agg(
         F.array_sort(F.collect_set(F.when(F.col("in_band"), F.col("term")))).alias("banded"),
         F.array_sort(F.collect_set("term")).alias("all"), *(F.max(c).alias(c) for c in carry))
     chosen = looked_up.select(*key, *carry, "scale",
                               F.when(F.size("banded") > 0, F.col("banded")).otherwise(F.col("all")).alias("kept"))
     hashed = chosen.select(*key, *carry, "scale", _hashes(F.col("kept"), F.col("scale")).alias("coarse"),
-                           _hashes(F.col("kept"), F.col("scale") + 1).alias("fine"), F.size("kept").alias("n_kept"))
-    written = F.concat_ws(".", F.transform("coarse", lambda h: F.coalesce(F.hex(h), F.lit("-"))))
-    return hashed.select(*key, *carry, "scale", "coarse", "fine", F.when(F.col("n_kept") == 0, F.lit("")).otherwise(
-        F.concat_ws(":", F.col("scale").cast("string"), written)).alias("fingerprint"))
+                           _hashes(F.col("kept"), F.col("scale") + 1).alias("fine"))
+    return hashed.withColumn("fingerprint", fingerprint_text(F.col("scale"), F.col("coarse")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of lexicon parts on which two fingerprints (structs with scale, coarse and fine) agree, 0 to 1.
+    """Share of lexicon parts on which two fingerprints (structs of scale, coarse and fine) agree, 0 to 1.
 
     Parts empty on both sides do not count; two empty texts are alike.
     """
@@ -97,7 +106,8 @@ def likeness(a: Column, b: Column) -> Column:
         same = F.size(F.filter(pairs, lambda p: p["x"] == p["y"]))
         return F.when(told > 0, same / told).otherwise(0.0)
 
-    return (F.when(a["fingerprint"] == b["fingerprint"], 1.0)
+    equal = (a["coarse"] == b["coarse"]) & ((a["scale"] == b["scale"]) | ~_has_hashes(a["coarse"]))
+    return (F.when(equal, 1.0)
             .when(a["scale"] == b["scale"], agree(a["coarse"], b["coarse"]))
             .when(a["scale"] == b["scale"] + 1, agree(a["coarse"], b["fine"]))
             .when(a["scale"] + 1 == b["scale"], agree(a["fine"], b["coarse"]))
