@@ -374,9 +374,9 @@ GROUP BY posted_date_key, source ORDER BY posted_date_key, source
 def company_name_variants(fact: DataFrame) -> DataFrame:
     """Companies written in several ways in the newest snapshot.
 
-    The variant list holds distinct spellings, so it is bounded by how many
-    ways a name is written, not by postings; partial aggregation dedups it
-    before the shuffle.
+    The variant list holds distinct spellings, deduplicated before the shuffle,
+    so its length does not depend on postings. Names without any Latin letter or
+    digit share the empty key; that one list grows with the number of such companies.
     """
     return (
         latest_snapshot(fact)

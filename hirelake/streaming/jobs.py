@@ -95,25 +95,28 @@ def stream_ingest_counts(lines: DataFrame, output_uri: str, checkpoint: str) ->
     return lines.sparkSession.read.parquet(output_uri)
 
 
-# Ordering key of a posting version: its minimum is the latest version (newest
-# posted_at, NULLs last; latest landing day; then content ascending, NULLs last).
-def _version_key() -> Column:
-    def ascending(name: str) -> list[Column]:
-        return [F.col(name).isNull(), F.col(name)]
-
-    parts = [
-        F.col("posted_at").isNull(), -F.unix_micros("posted_at"),
-        F.col("ingest_date").isNull(), -F.unix_date("ingest_date"),
-    ]
-    for name in ["board_token", "company", "title", "location", "is_remote", "apply_url", "description"]:
-        parts += ascending(name)
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
-
-
 _LATEST_COLUMNS = [
     "job_id", "source", "source_job_id", "board_token", "company", "title", "location", "is_remote",
     "apply_url", "posted_at", "dedup_hash", "description", "ingest_date",
 ]
+_TIE_BREAKERS = ["board_token", "company", "title", "location", "is_remote", "apply_url", "description"]
+
+
+def _version() -> Column:
+    """All columns of a posting but ``job_id``, as a struct whose minimum is the latest version.
+
+    Newest posted_at comes first (NULLs last), then the latest landing day, then
+    content ascending (NULLs last). Texts serve as order and as payload, so
+    state holds each of them once.
+    """
+    order = [
+        F.col("posted_at").isNull().alias("undated"), (-F.unix_micros("posted_at")).alias("posted_order"),
+        F.col("ingest_date").isNull().alias("no_day"), (-F.unix_date("ingest_date")).alias("landed_order"),
+    ]
+    for name in _TIE_BREAKERS:
+        order += [F.col(name).isNull().alias(f"no_{name}"), F.col(name)]
+    rest = [c for c in _LATEST_COLUMNS if c != "job_id" and c not in _TIE_BREAKERS]
+    return F.struct(*order, *rest)
 
 
 def latest_candidates(lines: DataFrame) -> DataFrame:
@@ -140,10 +143,8 @@ def stream_latest_postings(lines: DataFrame, table_uri: str, checkpoint: str) ->
     reading resolves every key to its newest version.
     """
     candidates = latest_candidates(lines)
-    payload = [c for c in _LATEST_COLUMNS if c != "job_id"]
-    best = candidates.groupBy("job_id").agg(
-        F.min(F.struct(_version_key().alias("key"), *payload)).alias("_best")
-    ).select("job_id", *[F.col(f"_best.{c}").alias(c) for c in payload])
+    best = candidates.groupBy("job_id").agg(F.min(_version()).alias("_best")).select(
+        "job_id", *[F.col(f"_best.{c}").alias(c) for c in _LATEST_COLUMNS if c != "job_id"])
     _run(best, "update", _append_versions(table_uri), checkpoint)
     return read_keyed_table(lines.sparkSession, table_uri, ["job_id"]).select(*_LATEST_COLUMNS)
 
