@@ -105,8 +105,9 @@ def language_column(docs: DataFrame, key: str = "doc_id", text: str = "text", la
                     per_language: int = ROWS_PER_LANGUAGE) -> Column:
     """Struct column (lang_pred, score) for the texts of ``docs``, by a classifier trained on them.
 
-    A text that is NULL or has no letter is ``und`` with score 0, and so is
-    every text when no labelled row can be learned from.
+    A text that is NULL or has no letter is ``und`` with score 0. When no
+    labelled row can be learned from, the other texts are ``und`` too, but
+    without a score: nothing is known against them.
     """
     trained = train(docs, key, text, label, per_language)
 
@@ -115,21 +116,24 @@ def language_column(docs: DataFrame, key: str = "doc_id", text: str = "text", la
         names, scores = [], []
         for value in texts:
             name, score = UNKNOWN, 0.0
-            if trained and value and has_letter(value):
-                languages, idf, model = trained
-                chances = model.probabilities(model.logits(vector(value, idf)))
-                best = int(chances.argmax())
-                name, score = languages[best], float(min(chances[best], 1.0))
+            if value and has_letter(value):
+                if trained:
+                    languages, idf, model = trained
+                    chances = model.probabilities(model.logits(vector(value, idf)))
+                    best = int(chances.argmax())
+                    name, score = languages[best], float(min(chances[best], 1.0))
+                else:
+                    score = None
             names.append(name)
             scores.append(score)
-        return pd.DataFrame({"lang_pred": names, "score": scores})
+        return pd.DataFrame({"lang_pred": names, "score": pd.Series(scores, dtype="Float64")})
 
     return predict(F.col(text))
 
 
 def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang",
                        per_language: int = ROWS_PER_LANGUAGE) -> DataFrame:
-    """One row per document: key, ``lang_pred`` and its probability ``score``.
+    """One row per document: key, ``lang_pred`` and its probability ``score``, as ``language_column`` gives them.
 
     Repeated rows stay repeated; other columns of ``docs`` are not read.
     """
