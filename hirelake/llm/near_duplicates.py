@@ -1,11 +1,12 @@
 """Near-duplicate documents by a multi-index Hamming join of MinHash signatures.
 
 A document's set is its distinct five-word shingles. Equal sets are merged
-first. The rest get signatures of 48 MinHash values of 16 bits, cut into 8
-chunks of 6. If two signatures differ in at most 15 values, some chunk differs in
-at most one; so each chunk is indexed six times, each time without one of its
-values, and such a pair always meets in an index entry. Pairs are then confirmed
-on their full sets.
+first. The rest get signatures of 48 MinHash values of 16 bits, cut into chunks
+of 6, or of fewer the lower the least similarity. Each chunk is indexed once
+without each of its values, so a pair meets in an index entry when some chunk
+differs in at most one value. The chunks are short enough that fewer than one in
+100,000 pairs at the least similarity never meet. Pairs are then confirmed on
+their full sets.
 
 A large group of near copies meets in the same entries many times over. Its
 members are first compared with one leader each; only entries that still hold
@@ -33,12 +34,11 @@ from hirelake.session import checkpoint_root
 
 WIDTH = 5
 LEAST_PERCENT = 85
-CHUNKS, CHUNK_VALUES = 8, 6
-VALUES = CHUNKS * CHUNK_VALUES
-# Signature bits for the comparison of pairs: documents at the limit differ in 77
-# of 1,024 on average, with a standard deviation of 8.4.
+VALUES = 48
+CHUNK_SIZES = (6, 4, 3, 2)
+MOST_MISSED = 1e-5
+# Signature bits for the comparison of pairs.
 BITS = 1024
-MOST_BITS_DIFFERENT = 112
 BLOCK_ROWS = 2048
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -51,6 +51,22 @@ _BIT_FACTORS = _RANDOM.integers(1, 2**31, BITS, dtype=np.uint32) * np.uint32(2)
 _SET_BLOCK = 4_000
 
 
+def chunk_size(least_percent: int) -> int:
+    """The most values a chunk may have so that pairs at the least similarity still meet."""
+    same = least_percent / 100
+    for size in CHUNK_SIZES:
+        meets = same**size + size * (1 - same) * same ** (size - 1)
+        if (1 - meets) ** (VALUES // size) <= MOST_MISSED:
+            return size
+    return CHUNK_SIZES[-1]
+
+
+def most_bits_different(least_percent: int) -> int:
+    """Differing bits of two signatures at the least similarity: the mean and 4.2 standard deviations."""
+    differs = (1 - least_percent / 100) / 2
+    return int(BITS * differs + 4.2 * (BITS * differs * (1 - differs)) ** 0.5)
+
+
 def shingle_sets(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer than WIDTH words count as one shingle."""
     if not len(data):
@@ -120,17 +136,17 @@ def _signed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(sign, "id long, n_shingles long, digest binary, signature binary, bits binary")
 
 
-def _index(classes: DataFrame) -> DataFrame:
-    """(entry, number, id): each chunk of each signature once without each of its values."""
-    left_out = [[v for v in range(CHUNK_VALUES) if v != gone] for gone in range(CHUNK_VALUES)]
+def _index(classes: DataFrame, size: int) -> DataFrame:
+    """(entry, number, id): each chunk of ``size`` values of each signature once without each of its values."""
+    left_out = [[v for v in range(size) if v != gone] for gone in range(size)]
     factors = np.random.default_rng(6).integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
     def enter(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             values = np.frombuffer(b"".join(frame["signature"]), np.uint16).reshape(-1, VALUES).astype(np.uint64)
-            weighted = mix((values + np.uint64(1)) * factors).reshape(-1, CHUNKS, CHUNK_VALUES)
+            weighted = mix((values + np.uint64(1)) * factors).reshape(-1, VALUES // size, size)
             entries = np.stack([weighted[:, :, kept].sum(axis=2) + np.uint64(gone) for gone, kept in enumerate(left_out)], axis=2)
-            entries = mix(entries + np.arange(CHUNKS, dtype=np.uint64)[None, :, None] * np.uint64(97)).reshape(len(frame), -1)
+            entries = mix(entries + np.arange(VALUES // size, dtype=np.uint64)[None, :, None] * np.uint64(97)).reshape(len(frame), -1)
             yield pd.DataFrame({"entry": entries.ravel().view(np.int64), "number": np.tile(np.arange(VALUES, dtype=np.int16), len(frame)),
                                 "id": np.repeat(frame["id"].to_numpy(), VALUES)})
 
@@ -141,7 +157,7 @@ def _bits_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b).sum(axis=1)
 
 
-def _led_by(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _led_by(pairs: DataFrame, classes: DataFrame, most_different: int) -> DataFrame:
     """The nearest leader ``a`` of each ``b``, unless all are too unlike."""
 
     @F.pandas_udf("int")
@@ -151,19 +167,19 @@ def _led_by(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     of = lambda end: classes.select(F.col("id").alias(end), F.col("bits").alias(f"bits_{end}"))
     near = pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", distance("bits_a", "bits_b").alias("distance"))
-    return near.where(F.col("distance") <= MOST_BITS_DIFFERENT).groupBy("b").agg(
+    return near.where(F.col("distance") <= most_different).groupBy("b").agg(
         F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
 
 
-def _first_shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+def _first_shared(x: np.ndarray, y: np.ndarray, size: int) -> np.ndarray:
     """Number of the first index entry that signatures x and y share."""
-    same = (x == y).reshape(-1, CHUNKS, CHUNK_VALUES)
-    chunk = (same.sum(axis=2) >= CHUNK_VALUES - 1).argmax(axis=1)
+    same = (x == y).reshape(-1, VALUES // size, size)
+    chunk = (same.sum(axis=2) >= size - 1).argmax(axis=1)
     gone = (~same[np.arange(len(same)), chunk]).argmax(axis=1)
-    return chunk * CHUNK_VALUES + gone
+    return chunk * size + gone
 
 
-def _between_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
+def _between_groups(members: DataFrame, classes: DataFrame, size: int, most_different: int) -> DataFrame:
     """Pairs (a, b) of different groups that share an entry and have near enough signatures.
 
     ``members`` has entry, number, id, group and n, the entry's size. An entry is
@@ -199,8 +215,8 @@ def _between_groups(members: DataFrame, classes: DataFrame) -> DataFrame:
             if not together.any():
                 break
             x = np.flatnonzero(together & (groups[lag:] != groups[:-lag]))
-            x = x[_bits_apart(bits[x], bits[x + lag]) <= MOST_BITS_DIFFERENT]
-            x = x[_first_shared(values[x], values[x + lag]) == number[x]]
+            x = x[_bits_apart(bits[x], bits[x + lag]) <= most_different]
+            x = x[_first_shared(values[x], values[x + lag], size) == number[x]]
             found.append(np.stack([ids[x], ids[x + lag]], axis=1))
             lag += 1
         both = np.concatenate(found)
@@ -249,15 +265,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     a key are left out.
     """
     checkpoint_root(docs.sparkSession)
+    size, most_different = chunk_size(least_percent), most_bits_different(least_percent)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     signed = _signed(texts).checkpoint()
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bits").alias("bits")).checkpoint()
 
-    entries = _index(classes)
+    entries = _index(classes, size)
     shared = entries.groupBy("entry").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     met = entries.join(shared, "entry").checkpoint()
-    nearest = _led_by(met.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), classes)
+    nearest = _led_by(met.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), classes, most_different)
     links = confirm(nearest.checkpoint(), texts, least_percent).checkpoint()
 
     groups = connected_components(links)
@@ -265,7 +282,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
         "entry", "number", "id", F.coalesce("component", "id").alias("group"))
     several = grouped.groupBy("entry").agg(
         F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    further = _between_groups(grouped.join(several.select("entry", "n"), "entry"), classes).checkpoint()
+    further = _between_groups(grouped.join(several.select("entry", "n"), "entry"), classes, size, most_different).checkpoint()
     links = links.union(confirm(further, texts, least_percent)).checkpoint()
 
     merged = connected_components(links)
