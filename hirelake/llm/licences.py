@@ -21,15 +21,18 @@ GRANTS = {
     "cc by nc": "cc-by-nc",
 }
 
-# Standard notices as (label, key phrase, notice), in lower-case words.
+# Standard notices as (label, key phrase, notice), in lower-case words. In a key
+# phrase, ``...`` stands for up to MOST_BETWEEN words.
 NOTICES = [
     ("apache-2", "apache license version 2",
      "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
     ("bsd", "redistribution and use in source and binary forms",
      "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("gpl-2", "gnu general public license ... version 2",
+     "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
     ("gpl-3", "gnu general public license version 3",
      "this work is licensed under the gnu general public license version 3"),
-    ("gpl-3", "gnu general public license",
+    ("gpl-3", "gnu general public license ... version 3",
      "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
     ("mit", "permission is hereby granted free of charge",
      "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
@@ -39,6 +42,7 @@ NOTICES = [
 
 RARE_WORDS = 5
 ACCEPTED_FROM = 0.6
+MOST_BETWEEN = 12
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -62,6 +66,12 @@ def _places(spaced: Column, phrase: str) -> tuple[Column, Column, Column]:
     return F.coalesce(F.size(pieces) - 1, F.lit(0)).cast("long"), first, last
 
 
+def _has_key(spaced: Column, phrase: str) -> Column:
+    start, *rest = phrase.split(" ... ")
+    found = F.contains(spaced, F.lit(f" {start} "))
+    return found & F.rlike(spaced, F.lit(f" {phrase} ".replace(" ... ", f"(?: [^ ]+){{0,{MOST_BETWEEN}}} "))) if rest else found
+
+
 def rare_word_index(words: DataFrame, notices: list[tuple[str, str, str]] = NOTICES) -> DataFrame:
     """Postings (notice, word, place) of each notice's rarest words in the corpus.
 
@@ -110,7 +120,7 @@ def scan_licences(docs: DataFrame, key: str = "doc_id", text: str = "text", gran
         F.array_min(F.array(*(p[1] for p in places.values()))).alias("first_word"),
         F.array_max(F.array(*(p[2] for p in places.values()))).alias("last_word"),
         F.array_compact(F.array(*(F.when(places[phrase][0] > 0, F.lit(label)) for phrase, label in grants.items()))).alias("found"),
-        *(F.contains("spaced", F.lit(f" {phrase} ")).alias(f"key{n}") for n, (_, phrase, _) in enumerate(notices)))
+        *(_has_key(F.col("spaced"), phrase).alias(f"key{n}") for n, (_, phrase, _) in enumerate(notices)))
     sure = [F.when(F.col(f"key{n}") & (F.col(f"n{n}") >= ACCEPTED_FROM), F.col(f"n{n}")) for n in range(len(notices))]
     recognised = F.array_compact(F.array(*(F.when(sure[n].isNotNull(), F.lit(label)) for n, (label, _, _) in enumerate(notices))))
     joined = base.alias("b").join(aligned.withColumnRenamed("doc", "of"), F.col("doc").eqNullSafe(F.col("of")), "left")
