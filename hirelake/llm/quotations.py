@@ -1,8 +1,9 @@
 """Conversations rebuilt from replies that quote each other.
 
-Mail and forum replies repeat what they answer behind ``>`` marks. Quoted lines
-are split by level and hashed; the hashes lead to the message that wrote the
-line first, so each reply finds what it answers. Following these links gives
+Mail and forum replies repeat what they answer behind ``>`` marks. Mail programs
+may wrap quotes anew, so neighbouring lines of one level are also joined to
+passages and cut into sentences. Hashes of lines, sentences and passages lead to
+the message that wrote them first, so each reply finds what it answers. Following these links gives
 every message its place in the conversation, and its text is kept without quotes.
 """
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from hirelake.session import checkpoint_root
 
 _MARKS = r"^((?:[ \t]*>)*)[ \t]*(.*?)\s*$"
+_SENTENCE_END = r"(?<=[.!?…؟।])\s+|(?<=[。！？])\s*"
+# Shorter ones ("Yes.", "1.") are written by many and tell nothing about their source.
+LEAST_SENTENCE = 12
 _INTRODUCTION = r"(?m)^[^\n>]*\b(?:wrote|writes|said):[ \t]*\n(?=[ \t]*>)"
 
 
@@ -26,24 +30,42 @@ def quote_lines(text: Column) -> Column:
     return F.filter(parsed, lambda p: p["line"] != "")
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+def quote_units(lines: Column) -> Column:
+    """Array of (level, kind, unit) from quoted lines: the lines, and the sentences and passages that they make up."""
+    unit = lambda level, kind, text: F.struct(level.cast("int").alias("level"), F.lit(kind).alias("kind"), text.alias("unit"))
+    # A passage is written as its level, a tab and its text, and ends with the line.
+    joined = F.array_join(F.transform(lines, lambda p, i: F.concat(
+        F.when(F.get(lines, i - 1)["level"] == p["level"], F.lit(" ")).otherwise(
+            F.concat(F.lit("\n"), p["level"].cast("string"), F.lit("\t"))), p["line"])), "")
+    passages = F.transform(F.filter(F.split(joined, "\n"), lambda p: p != ""), lambda p: unit(
+        F.substring_index(p, "\t", 1), "passage", F.regexp_replace(p, r"^\d+\t", "")))
+    sentences = F.flatten(F.transform(passages, lambda p: F.transform(
+        F.filter(F.split(p["unit"], _SENTENCE_END), lambda s: F.length(s) >= LEAST_SENTENCE),
+        lambda s: unit(p["level"], "sentence", s))))
+    return F.concat(F.transform(lines, lambda p: unit(p["level"], "line", p["line"])), sentences, passages)
+
+
+def _unit_hash(unit: Column) -> Column:
+    """Hash of the letters and digits alone, as a line break may stand for a space or for nothing."""
+    return F.xxhash64(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", ""))
 
 
 def find_parents(parsed: DataFrame) -> DataFrame:
     """The message each reply answers: (thread, place, parent).
 
-    ``parsed`` has thread, place and lines. The source of a quoted line is the
-    first message of the thread that wrote it. The parent is the source of most
-    quoted text at the lowest quote level that has a known source.
+    ``parsed`` has thread, place and lines. The source of a quoted line, sentence
+    or passage is the first message of the thread that wrote it. The parent is the
+    source of most quoted text, by the kind of unit that finds most of it, at the
+    lowest quote level that has a known source.
     """
-    lines = parsed.select("thread", "place", F.explode("lines").alias("l")).select(
-        "thread", "place", "l.level", _line_hash(F.col("l.line")).alias("hash"), F.length("l.line").alias("size"))
-    first = lines.where("level = 0").groupBy("thread", "hash").agg(F.min("place").alias("source"))
-    quoted = lines.where("level > 0").groupBy("thread", "place", "level", "hash").agg(F.sum("size").alias("size"))
+    units = parsed.select("thread", "place", F.explode(quote_units(F.col("lines"))).alias("u")).select(
+        "thread", "place", "u.level", "u.kind", _unit_hash(F.col("u.unit")).alias("hash"), F.length("u.unit").alias("size"))
+    first = units.where("level = 0").groupBy("thread", "hash").agg(F.min("place").alias("source"))
+    quoted = units.where("level > 0").groupBy("thread", "place", "level", "kind", "hash").agg(F.sum("size").alias("size"))
     sources = quoted.alias("q").join(first.alias("f"), F.col("q.thread").eqNullSafe(F.col("f.thread")) & (
         F.col("q.hash") == F.col("f.hash")) & (F.col("source") < F.col("place")))
-    weight = sources.groupBy("q.thread", "place", "level", "source").agg(F.sum("size").alias("size"))
+    found = [F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("size"))), F.lit(0)) for kind in ("line", "sentence", "passage")]
+    weight = sources.groupBy("q.thread", "place", "level", "source").agg(F.greatest(*found).alias("size"))
     return weight.groupBy("thread", "place").agg(
         F.min(F.struct("level", -F.col("size"), "source")).alias("best")).select("thread", "place", F.col("best.source").alias("parent"))
 
