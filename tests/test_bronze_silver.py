@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from conftest import data_folder
+from folders import data_folder
 from hirelake.operators import silver
 from hirelake.plans import entries as E
 from hirelake.plans import jobs

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import plain
-from conftest import data_folder
+from folders import data_folder
 from hirelake.plans import jobs
 from hirelake.sources import feeds, pages, registry
 

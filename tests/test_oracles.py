@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from conftest import data_folder
+from folders import data_folder
 from hirelake.functions import keys, text
 from hirelake.operators import duplicates, gold, history, patterns, silver
 from hirelake.plans import entries as E

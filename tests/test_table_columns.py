@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 import plain
-from conftest import data_folder
+from folders import data_folder
 from hirelake.plans import entries as E
 from hirelake.sources import bronze as B
 
