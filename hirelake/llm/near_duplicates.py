@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.joins import broadcast_if_small
 from hirelake.llm.shuffles import frees_shuffles
-from hirelake.llm.textarrays import RangeHasher, mix, slices
+from hirelake.llm.textarrays import LOWER, SPACE, RangeHasher, marked_runs, mix, slices
 from hirelake.operators.graph import connected_components
 from hirelake.session import checkpoint_root
 
@@ -41,9 +41,6 @@ MOST_MISSED = 1e-5
 BITS = 1024
 BLOCK_ROWS = 2048
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
-_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _RANDOM = np.random.default_rng(85)
 _PLACES = _RANDOM.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
 _FACTORS = _RANDOM.integers(1, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -69,18 +66,8 @@ def most_bits_different(least_percent: int) -> int:
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer than WIDTH words count as one shingle."""
-    if not len(data):
-        yield from (np.zeros(0, np.uint64) for _ in offsets[1:])
-        return
-    lower, space = _LOWER[data], _SPACE[data]
-    filled = offsets[:-1] < offsets[1:]
-    after = np.concatenate([[True], space[:-1]])
-    after[offsets[:-1][filled]] = True
-    before = np.concatenate([space[1:], [True]])
-    before[offsets[1:][filled] - 1] = True
-    starts, ends = np.flatnonzero(~space & after), np.flatnonzero(~space & before) + 1
-    words = RangeHasher(lower).ranges(starts, ends)
-    bounds = np.searchsorted(starts, offsets)
+    starts, ends, bounds = marked_runs(offsets, ~SPACE[data])
+    words = RangeHasher(LOWER[data]).ranges(starts, ends)
     joined = np.zeros(max(len(words) - WIDTH + 1, 0), np.uint64)
     for place, factor in enumerate(_PLACES):
         joined += words[place : place + len(joined)] * factor

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.decontamination import find_leaks
 from hirelake.llm.language_id import identify_languages
+from hirelake.llm.lexical_search import search
 from hirelake.llm.licences import scan_licences
+from hirelake.llm.line_dedup import drop_shared_lines
+from hirelake.llm.manifest import fold, leaf_hash, merkle_manifest, proof_hash
 from hirelake.llm.mixing import mix_sources
 from hirelake.llm.near_duplicates import near_duplicates
 from hirelake.llm.repeated_spans import remove_repeats
@@ -75,3 +79,28 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
     return count_tokens(read_table(spark, folder, "documents"), tokenizer, cache or work_folder(spark, "token-counts"),
                         words_apart=True)
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document ten documents or more have, and a digest of what is left without them."""
+    return drop_shared_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of all documents, and a test of it.
+
+    For the test, the text of every fifth document or so is put in lower case;
+    its proof then leads to another root, unless the text had no capitals.
+    """
+    before, after = ["doc_id", "source", "lang", "n_chars"], F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, leaf_hash(*before, after))
+    rows = merkle_manifest(read_table(spark, folder, "documents"), leaf_hash(*before, "text"), carry={"tampered": tampered})
+    return rows.select("doc_id", "leaf", "subroot", "root", proof_hash(F.col("path")).alias("proof_sha256"),
+                       fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that fit each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -14,7 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 500_000
+
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.default_rng(20_240_517).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -62,6 +66,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def marked_runs(offsets: np.ndarray, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of marked bytes within each text, and the number of runs before each text."""
+    if not len(marked):
+        none = np.zeros(0, np.int64)
+        return none, none, np.zeros(len(offsets), np.int64)
+    filled = offsets[:-1] < offsets[1:]
+    first = np.concatenate([[True], ~marked[:-1]])
+    first[offsets[:-1][filled]] = True
+    last = np.concatenate([~marked[1:], [True]])
+    last[offsets[1:][filled] - 1] = True
+    starts = np.flatnonzero(marked & first)
+    return starts, np.flatnonzero(marked & last) + 1, np.searchsorted(starts, offsets)
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Yield (rows, offsets, bytes) for runs of rows with about SLICE_BYTES of text.
 
