@@ -41,7 +41,7 @@ LONG_PART = 42
 def window_runs(offsets: np.ndarray, data: np.ndarray, part: int = PART) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(row, start, windows, name) of each run of neighbouring windows with equal names, within one text.
 
-    A window's name is the smallest hash of its parts of ``part`` bytes.
+    A window's name is the smallest hash of its parts of ``part`` bytes, with the last bit free for a mark.
     """
     none = np.zeros(0, np.int64)
     if len(data) < LENGTH:
@@ -65,7 +65,7 @@ def window_runs(offsets: np.ndarray, data: np.ndarray, part: int = PART) -> tupl
     row = np.searchsorted(offsets, at, "right") - 1
     last = (offsets[:-1] + windows)[row]
     end = np.minimum(np.append(at[1:], len(least)), last)
-    return row, at, end - at, least[at].view(np.int64)
+    return row, at, end - at, least[at].view(np.int64) & ~1
 
 
 def _names(texts: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _runs(texts: DataFrame) -> DataFrame:
     """(id, name, seen, start, windows, whole) of the runs whose name is in the text's array ``names``.
 
     ``whole`` is a hash of all bytes of the run; ``seen`` tells that a text with
-    a smaller id has the name too.
+    a smaller id has the name too, which a name's last bit marks in ``names``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,10 +100,9 @@ def _runs(texts: DataFrame) -> DataFrame:
                 bounds = np.searchsorted(row, np.arange(len(offsets)))
                 kept, seen = np.zeros(len(row), bool), np.zeros(len(row), bool)
                 for i in range(len(offsets) - 1):
-                    own, wanted = names[bounds[i] : bounds[i + 1]], shared[rows.start + i].values
-                    name, before = wanted.field("name").to_numpy(), wanted.field("seen").to_numpy(zero_copy_only=False)
-                    kept[bounds[i] : bounds[i + 1]] = np.isin(own, name)
-                    seen[bounds[i] : bounds[i + 1]] = np.isin(own, name[before])
+                    own, wanted = names[bounds[i] : bounds[i + 1]], shared[rows.start + i].values.to_numpy()
+                    seen[bounds[i] : bounds[i + 1]] = np.isin(own | 1, wanted)
+                    kept[bounds[i] : bounds[i + 1]] = np.isin(own, wanted & ~1)
                 row, start, windows, names = row[kept], start[kept], windows[kept], names[kept]
                 whole = RangeHasher(data).ranges(start, start + windows + LENGTH - 1).view(np.int64)
                 yield pa.record_batch([
@@ -172,7 +171,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     ``texts`` has unique ids and no two equal texts.
     """
     shared = _with_first(_names(texts), "name").groupBy("id").agg(
-        F.collect_list(F.struct("name", (F.col("first") < F.col("id")).alias("seen"))).alias("names")).checkpoint()
+        F.collect_list(F.col("name") + (F.col("first") < F.col("id")).cast("long")).alias("names")).checkpoint()
     runs = _with_first(_runs(texts.join(shared, "id")).checkpoint(), "whole", "left").select(
         "id", "name", "seen", "start", "windows", F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("repeated")).checkpoint()
     whole = runs.where("repeated").select("id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("end"))
