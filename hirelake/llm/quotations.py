@@ -46,8 +46,12 @@ def quote_units(lines: Column) -> Column:
 
 
 def _unit_hash(unit: Column) -> Column:
-    """Hash of the letters and digits alone, as a line break may stand for a space or for nothing."""
-    return F.xxhash64(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", ""))
+    """Hash of the letters and digits alone, as a line break may stand for a space or for nothing.
+
+    A unit of signs only, such as ``???``, is hashed without its white space.
+    """
+    plain = F.regexp_replace(F.lower(unit), r"[^\p{L}\p{N}]+", "")
+    return F.xxhash64(F.when(plain == "", F.regexp_replace(unit, r"\s+", "")).otherwise(plain))
 
 
 def find_parents(parsed: DataFrame) -> DataFrame:
