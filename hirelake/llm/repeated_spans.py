@@ -170,7 +170,8 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
 
     ``texts`` has unique ids and no two equal texts.
     """
-    shared = _with_first(_names(texts), "name").groupBy("id").agg(
+    # Dealt by name beforehand, so that the grouping and the join read the same shuffle.
+    shared = _with_first(_names(texts).repartition("name"), "name").groupBy("id").agg(
         F.collect_list(F.col("name") + (F.col("first") < F.col("id")).cast("long")).alias("names")).checkpoint()
     runs = _with_first(_runs(texts.join(shared, "id")).checkpoint(), "whole", "left").select(
         "id", "name", "seen", "start", "windows", F.coalesce(F.col("first") < F.col("id"), F.lit(False)).alias("repeated")).checkpoint()
