@@ -24,7 +24,7 @@ from hirelake.functions import (
     remote_flag as looks_remote,
     utc_instant,
 )
-from hirelake.operators import duplicates, gold, graph, history, silver
+from hirelake.operators import duplicates, employers, gold, graph, history, quality, roles, silver, twins, versions
 from hirelake.plans import jobs
 from hirelake.plans import reports as R
 from hirelake.operators.patterns import distinct_patterns
@@ -39,6 +39,7 @@ SNAPSHOT_DATE = date(2025, 4, 29)
 READ_DATE = date(2025, 4, 14)
 BACKFILL_DATES = [date(2025, 3, 5) + timedelta(days=5 * i) for i in range(12)]
 WINDOW_DAYS = 30
+REPLAY_PAGES = 50
 
 
 def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -420,9 +421,47 @@ def snapshot_read(spark: SparkSession, folder: str) -> DataFrame:
     return read_one(_one(spark, folder, "silver_jobs"), READ_DATE)
 
 
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every posting's versions: stored as of the last snapshot but one, then brought up to date with the newest."""
+    silver_jobs, target = _one(spark, folder, "silver_jobs"), session.work_folder(spark, "history")
+    versions.keep_history(silver_jobs.where(F.col("snapshot_date") < silver_jobs.select(F.max("snapshot_date")).scalar()), target)
+    return versions.keep_history(silver_jobs, target)
+
+
+def missed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings that describe the same job as another one though content dedup keeps both."""
+    return twins.missed_duplicates(_one(spark, folder, "silver_jobs"))
+
+
+def silver_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows checked and failed per Silver snapshot and quality rule; failing rows go to a quarantine table."""
+    return quality.silver_quality(_one(spark, folder, "silver_jobs"), session.work_folder(spark, "quarantine"))
+
+
+def employer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of a company with the employer behind it."""
+    return employers.employer_master(_one(spark, folder, "fact_postings"))
+
+
+def role_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the job descriptions that set each role apart."""
+    return roles.role_keywords(*_tables(spark, folder, "silver_jobs", "role_rules"))
+
+
+def role_open_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the jobs of each role stay open."""
+    return roles.role_open_time(*_tables(spark, folder, "silver_jobs", "role_rules"))
+
+
 # ------------------------------------------------------------ landing
 
 
+def lake_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Role demand for every landing day, with the whole lake rebuilt from saved feed pages."""
+    boards, feed_pages, rules = _tables(spark, folder, "boards", "feed_pages", "role_rules")
+    return jobs.lake_replay(boards, feed_pages, rules, session.work_folder(spark, "replay"), max_pages=REPLAY_PAGES)
+
+
 def board_registry(spark: SparkSession, folder: str) -> DataFrame:
     """The boards to poll: the registry cleaned of unknown sources and repeated global feeds."""
     return registry.board_registry(_one(spark, folder, "boards"))

@@ -34,6 +34,7 @@ from hirelake.sources.snapshots import (
     snapshot_replace,
     snapshot_table,
     snapshot_write,
+    snapshots_replace,
 )
 
 DEFAULT_WINDOW_DAYS = 30
@@ -122,7 +123,8 @@ def board_health(boards: DataFrame, pages: DataFrame) -> DataFrame:
         flatten_pages(feed_fetch(boards, pages, outcomes), "run_id", "pos")
         .groupBy("run_id", "pos").agg(F.count("*").alias("postings"))
     )
-    kept = ~F.col("failed") & (F.col("pages_used") > 0)
+    # A run that used no page, because the first one ended paging, succeeded without postings.
+    kept = ~F.col("failed")
     history = (
         outcomes.join(landed, ["run_id", "pos"], "left")
         .groupBy("pos")
@@ -276,7 +278,7 @@ def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
         earliest = dates_now[0] - timedelta(days=window_days - 1)
         source = bronze.where(F.col("ingest_date").between(F.lit(earliest), F.lit(dates_now[-1])))
         stamped = _stamp_for_dates(source, dates_now, window_days)
-        snapshot_write(latest_per_posting(stamped), silver_uri, rebalance=True)
+        snapshots_replace(latest_per_posting(stamped), silver_uri, dates_now, rebalance=True)
         mark_completed(spark, silver_uri, dates_now)
     table = snapshot_table(spark, silver_uri)
     return table.where(F.col("snapshot_date").isin(*wanted)).select(*SILVER_COLUMNS)
@@ -331,13 +333,46 @@ def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri
     all_dates = sorted(r[0] for r in silver.select("snapshot_date").distinct().collect())
     for pending in _groups([d for d in all_dates if d not in done], dates_per_write):
         fact = fact_rows(silver.where(F.col("snapshot_date").isin(*pending)))
-        snapshot_write(fact, fact_uri, rebalance=True)
+        snapshots_replace(fact, fact_uri, pending, rebalance=True)
         stored = snapshot_table(spark, fact_uri).where(F.col("snapshot_date").isin(*pending))
-        snapshot_write(demand_by_role(posting_roles(stored, rules)).select(*DEMAND_COLUMNS), demand_uri)
+        snapshots_replace(demand_by_role(posting_roles(stored, rules)).select(*DEMAND_COLUMNS), demand_uri, pending)
         mark_completed(spark, fact_uri, pending)
     return snapshot_table(spark, fact_uri).where(F.col("snapshot_date").isin(*all_dates))
 
 
+# ---------------------------------------------------------------- replay
+
+
+def newest_runs(rows: DataFrame) -> DataFrame:
+    """Per source and landing day, the postings of the greatest run that has any."""
+    last = rows.groupBy("source", "ingest_date").agg(F.max("run_id").alias("run_id"))
+    return rows.join(last, ["source", "ingest_date", "run_id"], "left_semi")
+
+
+def lake_replay(boards: DataFrame, pages: DataFrame, rules: DataFrame, lake_uri: str, dates: Iterable[date] | None = None,
+                max_pages: int = MAX_PAGES, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Rebuild the whole lake from saved feed pages; returns the demand mart of the replayed dates.
+
+    ``boards`` is a board list as a table (see ``registry.read_boards`` for one in
+    JSON). Bronze gets one folder per source and landing day, with the postings of
+    that day's last run. Silver and both marts are then built for ``dates``, by
+    default every landing day, each from the days of its own window, so that
+    later landings never change an earlier date; the marts are registered as
+    tables. A call with the same folder after a stop skips finished dates.
+    """
+    spark, root = pages.sparkSession, lake_uri.rstrip("/")
+    registry = board_registry(boards)
+    outcomes = _saved_outcomes(registry, pages, max_pages)
+    B.bronze_write(newest_runs(union_feeds(registry, pages, outcomes).checkpoint()), f"{root}/bronze")
+    bronze = B.read_bronze(spark, f"{root}/bronze").withColumnRenamed("date_path", "ingest_date")
+    landed = [r[0] for r in bronze.select("ingest_date").distinct().collect()] if dates is None else list(dates)
+    fact_uri, demand_uri = f"{root}/gold/fact_job_posting", f"{root}/gold/demand_by_role"
+    silver = silver_backfill(bronze, landed, f"{root}/silver/jobs", window_days)
+    gold_backfill(silver, rules, fact_uri, demand_uri)
+    gold_register(spark, {"fact_job_posting": fact_uri, "demand_by_role": demand_uri})
+    return spark.table("demand_by_role").where(F.col("snapshot_date").isin(landed)).select("snapshot_date", "role", "job_count")
+
+
 # ---------------------------------------------------------------- refresh
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION = "snapshot_date"
@@ -35,10 +35,23 @@ def snapshot_write(df: DataFrame, uri: str, partition: str = PARTITION, rebalanc
     )
 
 
+def snapshots_replace(df: DataFrame, uri: str, dates: list[date], partition: str = PARTITION, rebalance: bool = False) -> None:
+    """Make ``df`` the whole content of the snapshots ``dates``, also of those it has no rows for.
+
+    Old rows go only once the new ones are written, so a stop in between leaves
+    the old snapshot. Dates without rows, counted during the write, are emptied last.
+    """
+    written = Observation()
+    counts = [F.count_if(F.col(partition) == F.lit(d)).alias(d.isoformat()) for d in dates]
+    snapshot_write(df.where(F.col(partition).isin(dates)).observe(written, *counts), uri, partition, rebalance)
+    for name, rows in written.get.items():
+        if not rows:
+            df.limit(0).drop(partition).write.mode("overwrite").parquet(f"{uri.rstrip('/')}/{partition}={name}")
+
+
 def snapshot_replace(df: DataFrame, uri: str, snapshot_date: date, partition: str = PARTITION) -> None:
     """Make ``df`` the whole content of one snapshot, also when it has no rows."""
-    rows = df.where(F.col(partition) == F.lit(snapshot_date)).drop(partition)
-    rows.write.mode("overwrite").parquet(f"{uri.rstrip('/')}/{partition}={snapshot_date.isoformat()}")
+    snapshots_replace(df, uri, [snapshot_date], partition)
 
 
 def snapshot_table(spark: SparkSession, uri: str) -> DataFrame:
