@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION = "snapshot_date"
@@ -35,18 +35,27 @@ def snapshot_write(df: DataFrame, uri: str, partition: str = PARTITION, rebalanc
     )
 
 
+def _files(spark: SparkSession, folder: str) -> set[str]:
+    """The files of one folder, none if it is missing. They are listed, not read."""
+    try:
+        return set(spark.read.format("binaryFile").load(folder).inputFiles())
+    except AnalysisException:
+        return set()
+
+
 def snapshots_replace(df: DataFrame, uri: str, dates: list[date], partition: str = PARTITION, rebalance: bool = False) -> None:
     """Make ``df`` the whole content of the snapshots ``dates``, also of those it has no rows for.
 
     Old rows go only once the new ones are written, so a stop in between leaves
-    the old snapshot. Dates without rows, counted during the write, are emptied last.
+    the old snapshot. Dates for which nothing was written are emptied last.
     """
-    written = Observation()
-    counts = [F.count_if(F.col(partition) == F.lit(d)).alias(d.isoformat()) for d in dates]
-    snapshot_write(df.where(F.col(partition).isin(dates)).observe(written, *counts), uri, partition, rebalance)
-    for name, rows in written.get.items():
-        if not rows:
-            df.limit(0).drop(partition).write.mode("overwrite").parquet(f"{uri.rstrip('/')}/{partition}={name}")
+    spark = df.sparkSession
+    folders = [f"{uri.rstrip('/')}/{partition}={d.isoformat()}" for d in dates]
+    before = {folder: _files(spark, folder) for folder in folders}
+    snapshot_write(df.where(F.col(partition).isin(dates)), uri, partition, rebalance)
+    for folder in folders:
+        if not _files(spark, folder) - before[folder]:
+            spark.createDataFrame([], df.drop(partition).schema).write.mode("overwrite").parquet(folder)
 
 
 def snapshot_replace(df: DataFrame, uri: str, snapshot_date: date, partition: str = PARTITION) -> None:
