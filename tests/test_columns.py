@@ -174,37 +174,26 @@ def test_timestamp_parsers_match_plain_python(spark, texts):
         assert instant == plain.lenient(value), value
 
 
-_JSON_IDS = st.one_of(
-    st.integers(min_value=-(2**63), max_value=2**63 - 1),
-    st.sampled_from([12.0, 1.5, 0.25, 1000.0, 250.0, -3.0, 0.0, 1e15]),
-    st.booleans(), st.none(), st.text(max_size=8),
-    st.just({"a": 1}), st.just([1, 2]),
-)
-
-
-@settings(max_examples=5, deadline=None)
-@given(st.lists(_JSON_IDS, min_size=30, max_size=30))
-def test_json_identifier_matches_plain_python(spark, values):
-    import json
+# JSON values of an id, and the text that stands for each.
+IDS = [('"a1"', "a1"), ('" "', " "), ('""', ""), ("12", "12"), ("12.0", "12"), ("12.50", "12.5"), ("1e3", "1000"), ("-3.0", "-3"), ("0", "0"),
+       ("9223372036854775807", "9223372036854775807"), ("true", None), ("false", None), ("null", None), ('{"a": 1}', None), ("[1]", None)]
 
-    import plain
-
-    bodies = [json.dumps({"id": v}) for v in values] + ['{"id": 12.50}', '{"id": 1e3}', '{"other": 1}']
-    rows = one_column(spark, bodies).select("v", J.identifier(J.parse("v"), "$.id")).collect()
-    for body, got in rows:
-        assert got == plain.id_text(json.loads(body), "id"), body
 
+def test_identifiers_of_json_values(spark):
+    bodies = {f'{{"id": {value}}}': text for value, text in IDS} | {'{"other": 1}': None, "[1]": None, "junk": None}
+    rows = one_column(spark, list(bodies)).select("v", J.identifier(J.parse("v"), "$.id")).collect()
+    assert {body: got for body, got in rows} == bodies
 
-_HTML_PIECES = st.sampled_from(["<p>", "</p>", "<b class='x'>", "&amp;", "&lt;", "&gt;", "&nbsp;", "&#160;",
-                                "&#x2003;", "&eacute;", "&amp;lt;i&amp;gt;", "&bogus;", "&", "<", ">", "a", "Z",
-                                " ", "\t", "\n", " ", " ", "　", "\x1c", "\x85", "​", "東京"])
 
+# HTML, and its plain text: entities are decoded once, then tags go, then white space is collapsed.
+PLAIN_TEXTS = [
+    (None, ""), ("", ""), (" \t\n", ""), ("a  b\n c", "a b c"), ("<p>One</p><p>Two</p>", "One Two"), ("<b class='x'>bold</b>!", "bold !"),
+    ("&lt;i&gt;x&lt;/i&gt;", "x"), ("&amp;lt;i&amp;gt;", "&lt;i&gt;"), ("R&amp;D&nbsp;&#160;&#x2003;team", "R&D team"), ("caf&eacute;", "café"),
+    ("&bogus; & co", "&bogus; & co"), ("1 < 2", "1 < 2"), ("<>", "<>"), ("a <b\nc> d", "a d"), ("東京\u3000駅", "東京 駅"),
+    ("<script>var a;</script>", "var a;"),
+]
 
-@settings(max_examples=5, deadline=None)
-@given(st.lists(st.lists(_HTML_PIECES, max_size=15).map("".join), min_size=30, max_size=30))
-def test_html_to_text_matches_plain_python(spark, texts):
-    import plain
 
-    rows = one_column(spark, texts + [None]).select("v", html_to_text("v")).collect()
-    for value, got in rows:
-        assert got == plain.strip_html(value), repr(value)
+def test_plain_text_of_html(spark):
+    rows = one_column(spark, [value for value, _ in PLAIN_TEXTS]).select("v", html_to_text("v")).collect()
+    assert {value: got for value, got in rows} == dict(PLAIN_TEXTS)

@@ -46,7 +46,7 @@ def test_flatteners_match_plain_python(spark, scale, source):
             want[(p["fetch_id"], row["idx"])] = row
     assert got.keys() == want.keys()
     for key, row in want.items():
-        for column in COLUMNS + ["raw_json"]:
+        for column in row:
             assert got[key][column] == row[column], (key, column, got[key][column], row[column])
 
 
@@ -180,7 +180,7 @@ def test_ingest_counts_and_board_health_match_plain_python(spark, scale):
         pos = b["pos"]
         runs_of = {p["run_id"] for p in all_pages if p["pos"] == pos}
         outcomes = {k[0]: v for k, v in outcome.items() if k[1] == pos}
-        ok_runs = [run for run, v in outcomes.items() if not v["failed"] and v["used"] > 0]
+        ok_runs = [run for run, v in outcomes.items() if not v["failed"]]
         assert health[pos]["runs"] == len(runs_of)
         assert health[pos]["failed_runs"] == sum(v["failed"] for v in outcomes.values())
         assert health[pos]["empty_runs"] == sum(landed[(run, pos)] == 0 for run in ok_runs)
@@ -212,3 +212,26 @@ def test_boards_are_read_from_a_json_document(spark, tmp_path):
     (tmp_path / "boards.json").write_text(json.dumps({"boards": listed}, indent=1))
     got = registry.read_boards(spark, str(tmp_path / "boards.json")).orderBy("pos").collect()
     assert [tuple(r) for r in got] == [(0, "Lever", "acme", "Acme"), (1, "ashby", "b", None)]
+
+
+# Made-up postings: feed, posting, and the id, remote flag and description that Bronze gets.
+FIELDS = [
+    ("greenhouse", {"id": 12, "location": {"name": "Not REMOTE"}, "content": "&lt;p&gt;A &amp;amp; B&lt;/p&gt;"}, "12", True, "A &amp; B"),
+    ("greenhouse", {"id": 12.0, "location": {"name": 5}, "content": 7}, "12", False, ""),
+    ("lever", {"id": "x", "workplaceType": "Remote", "descriptionPlain": " as <it> is ", "description": "no"}, "x", True, " as <it> is "),
+    ("lever", {"id": "y", "categories": {"location": "Rome", "commitment": "full-time, remote"}, "description": "a<br>b"}, "y", True, "a b"),
+    ("lever", {"id": "z", "workplaceType": "on-site", "descriptionPlain": ""}, "z", False, ""),
+    ("ashby", {"id": "p", "isRemote": "true", "location": "Remote", "descriptionHtml": "<b>x</b>\n y"}, "p", False, "x y"),
+    ("ashby", {"id": "q", "isRemote": True}, "q", True, ""),
+    ("arbeitnow", {"slug": "s", "remote": True, "description": "<ul><li>one</li><li>two</li></ul>"}, "s", True, "one two"),
+    ("arbeitnow", {"slug": "t", "location": "remote"}, "t", False, ""),
+]
+
+
+@pytest.mark.parametrize("source", sorted(FLATTENERS))
+def test_ids_remote_flags_and_descriptions(spark, source):
+    own = [f for f in FIELDS if f[0] == source]
+    items = [posting for _, posting, *_ in own] + [{"id": True, "slug": True}, {"id": None}, {"id": "", "slug": ""}]
+    body = json.dumps({"jobs": items, "data": items} if source != "lever" else items)
+    rows = FLATTENERS[source](spark.createDataFrame([(1, 1, 0, 1, source, "t", None, body, None, None)], PAGE)).orderBy("idx").collect()
+    assert [(r.source_job_id, r.remote, r.description) for r in rows] == [f[2:] for f in own]
