@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.keys import ColumnLike, _col
 
 _INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|DOUBLE|FLOAT)$"
 
 
 def parse(c: ColumnLike) -> Column:
@@ -68,6 +69,12 @@ def integer(value: Column, path: str) -> Column:
     return F.when(json_type(item).rlike(_INTEGER_TYPES), F.try_variant_get(item, "$", "bigint"))
 
 
+def number(value: Column, path: str) -> Column:
+    """The value at ``path`` as a DOUBLE when it is a JSON number, else NULL."""
+    item = at(value, path)
+    return F.when(json_type(item).rlike(_NUMBER_TYPES), F.try_variant_get(item, "$", "double"))
+
+
 def identifier(value: Column, path: str) -> Column:
     """An id as text: a JSON string as is, a number as text with integral values
     written without a fraction (``12.0`` gives ``12``); booleans and other types

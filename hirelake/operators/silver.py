@@ -17,17 +17,18 @@ def drop_missing_id(bronze: DataFrame) -> DataFrame:
     return bronze.where(F.col("source_job_id").isNotNull() & (F.col("source_job_id") != ""))
 
 
-def silver_types(bronze: DataFrame) -> DataFrame:
+def silver_types(bronze: DataFrame, *carry: str) -> DataFrame:
     """Type Bronze rows: ``remote`` becomes ``is_remote`` with NULL as false,
     ``posted_at`` is parsed leniently (NULL when unparseable), ``raw_json`` is
-    dropped and ``ingest_date`` kept. No row is removed."""
+    dropped and ``ingest_date`` kept. No row is removed; columns in ``carry``
+    pass through."""
     return bronze.select(
         "source", "board_token", "source_job_id", "company", "title", "location",
         F.coalesce(F.col("remote"), F.lit(False)).alias("is_remote"),
         "apply_url",
         lenient_timestamp("posted_at").alias("posted_at"),
-        "description", "ingest_date",
-    ).select(*TYPED_COLUMNS)
+        "description", "ingest_date", *carry,
+    ).select(*TYPED_COLUMNS, *carry)
 
 
 def snapshot_stamp(bronze: DataFrame, snapshot_date: date, run_time: datetime) -> DataFrame:

@@ -24,13 +24,13 @@ from hirelake.functions import (
     remote_flag as looks_remote,
     utc_instant,
 )
-from hirelake.operators import duplicates, employers, gold, graph, history, quality, roles, silver, twins, versions
-from hirelake.plans import jobs
+from hirelake.operators import duplicates, employers, gold, graph, history, pay, quality, roles, silver, suggestions, twins, versions
+from hirelake.plans import jobs, trace
 from hirelake.plans import reports as R
 from hirelake.operators.patterns import distinct_patterns
 from hirelake.schemas import BRONZE_FIELDS, DEMAND_COLUMNS, FACT_COLUMNS, SILVER_COLUMNS
 from hirelake.sources import bronze as B
-from hirelake.sources import feeds, pages, registry
+from hirelake.sources import feed_schema as schemas_sent, feeds, pages, registry
 from hirelake.sources.snapshots import snapshot_read as read_one, snapshot_table, snapshot_write
 from hirelake.streaming import jobs as streams
 from hirelake.tables import read_table
@@ -453,6 +453,21 @@ def role_open_time(spark: SparkSession, folder: str) -> DataFrame:
     return roles.role_open_time(*_tables(spark, folder, "silver_jobs", "role_rules"))
 
 
+def role_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A role for every posting whose title no pattern matches."""
+    return suggestions.role_suggestions(*_tables(spark, folder, "fact_postings", "role_rules"))
+
+
+def pay_by_role(spark: SparkSession, folder: str) -> DataFrame:
+    """What each role pays, per currency and pay interval."""
+    return pay.pay_by_role(*_tables(spark, folder, "ashby_payloads", "role_rules"))
+
+
+def posting_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every Bronze line in the newest landing day's Gold."""
+    return trace.posting_trace(_one(spark, folder, "bronze_lines"), SNAPSHOT_DATE, WINDOW_DAYS)
+
+
 # ------------------------------------------------------------ landing
 
 
@@ -467,6 +482,11 @@ def board_registry(spark: SparkSession, folder: str) -> DataFrame:
     return registry.board_registry(_one(spark, folder, "boards"))
 
 
+def feed_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields and value types every feed sends, and in which runs."""
+    return schemas_sent.feed_schema(_one(spark, folder, "feed_pages"))
+
+
 def feed_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """The saved pages ingest runs use, per run and board, failed boards left out."""
     boards, feed_pages = _tables(spark, folder, "boards", "feed_pages")

@@ -197,11 +197,14 @@ def bronze_to_silver(lines: DataFrame, snapshot_date: date | None, run_time: dat
     """
     snapshot_date = snapshot_date or _today()
     run_time = run_time or utc_instant(snapshot_date, RUN_HOUR)
-    window = B.bronze_window(lines, snapshot_date, window_days)
-    rejects = B.bronze_rejects(window).withColumn("snapshot_date", F.lit(snapshot_date))
-    snapshot_replace(rejects, rejects_uri, snapshot_date)
-    stamped = snapshot_stamp(B.bronze_read(window), snapshot_date, run_time)
-    snapshot_replace(latest_per_posting(stamped), silver_uri, snapshot_date)
+    # Both tables are written from one parse; executors that are lost parse their part again.
+    judged = B.judged_lines(B.bronze_window(lines, snapshot_date, window_days)).persist()
+    try:
+        snapshot_replace(B.rejected(judged).withColumn("snapshot_date", F.lit(snapshot_date)), rejects_uri, snapshot_date)
+        stamped = snapshot_stamp(judged.where("reason IS NULL"), snapshot_date, run_time)
+        snapshot_replace(latest_per_posting(stamped), silver_uri, snapshot_date)
+    finally:
+        judged.unpersist()
     return snapshot_read(snapshot_table(lines.sparkSession, silver_uri), snapshot_date).select(*SILVER_COLUMNS)
 
 

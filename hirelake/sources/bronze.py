@@ -76,13 +76,23 @@ def reject_reason(parsed: Column, line: Column) -> Column:
     )
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """Every line's position, reject ``reason`` (NULL when it can become a Silver row) and typed Bronze fields."""
+    parsed = lines.select("line_id", "file_path", "line_no", "ingest_date", "line", parse_line(F.col("line")).alias("_parsed"))
+    return parsed.select(
+        "line_id", "file_path", "line_no", "ingest_date", reject_reason(F.col("_parsed"), F.col("line")).alias("reason"),
+        *_typed_fields(F.col("_parsed")),
+    )
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """Quarantine rows of lines judged by :func:`judged_lines`."""
+    return judged.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
+
+
 def bronze_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot become Silver rows, with the reason (quarantine rows)."""
-    parsed = lines.select("line_id", "file_path", "line_no", "line", parse_line(F.col("line")).alias("_parsed"))
-    return (
-        parsed.select("line_id", "file_path", "line_no", reject_reason(F.col("_parsed"), F.col("line")).alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    return rejected(judged_lines(lines))
 
 
 def bronze_window(bronze: DataFrame, as_of: date, days: int = 30, column: str = "ingest_date") -> DataFrame:
