@@ -3,18 +3,27 @@
 A disguised word (``1d10t``, ``i d i o t``, ``idiooot``) is the output of a
 noisy channel: letters became look-alikes, were spaced out or repeated. Every
 observed character opens a few readings; Viterbi search finds the sequence of
-readings that the character trigram model and the channel like best.
+readings that the character trigram model and the channel like best. Every
+token but a frequent word is decoded, and the model then chooses between the
+plain and the restored reading.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from zlib import crc32
 
 import numpy as np
 
 TRIGRAM_BITS = 18
 CONTEXT_BITS = 16
+WORD_BITS = 18
+
+# A word is frequent from so many times the mean count of a slot, and so many occurrences.
+FREQUENT_SHARE, FREQUENT_FROM = 4, 10
+REMEMBERED_COSTS = 200_000
 
 # Letters that a digit or sign commonly stands for.
 LOOK_ALIKES = {
@@ -24,7 +33,8 @@ LOOK_ALIKES = {
 SEPARATORS = " .-_*~'"
 LOOK_ALIKE_COST, REPEAT_COST, SEPARATOR_COST = 1.0, 0.5, 1.0
 
-SPACED_OUT = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
+SPACED_OUT = re.compile(r"(?<!\S)(?:\S {1,3}){3,}\S(?!\S)")
+_DOUBLED = re.compile(r"([^\W\d_])\1")
 _STRETCHED = re.compile(r"([^\W\d_])\1\1")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _OUTER_SIGNS = ".,;:!?\"()[]{}<>#%&*=/\\~^`'…«»„“”’-_"
@@ -52,15 +62,36 @@ def count_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
             np.bincount(_context_slot(a, b).astype(np.int64), minlength=1 << CONTEXT_BITS))
 
 
+def _word_slot(word: str) -> int:
+    return crc32(word.encode("utf-8", "replace")) >> (32 - WORD_BITS)
+
+
+def count_words(text: str) -> np.ndarray:
+    """Hashed counts of the words of letters in a text."""
+    counts = Counter(_LETTERS.findall(text.lower()))
+    return np.bincount([_word_slot(word) for word in counts], list(counts.values()), 1 << WORD_BITS).astype(np.int64)
+
+
 class Restorer:
     """Turns a text into its words, disguised ones restored."""
 
-    def __init__(self, trigrams: np.ndarray, contexts: np.ndarray) -> None:
+    def __init__(self, trigrams: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> None:
         self._trigrams, self._contexts = trigrams, contexts
-
-    def _cost(self, a: str, b: str, c: str) -> float:
-        x, y, z = ord(a), ord(b), ord(c)
-        return math.log((self._contexts[_context_slot(x, y)] + 10.0) / (self._trigrams[_trigram_slot(x, y, z)] + 0.1))
+        self._frequent = words >= max(FREQUENT_FROM, FREQUENT_SHARE * words.mean())
+        self._costs: dict[str, float] = {}
+
+    def _is_frequent(self, word: str) -> bool:
+        return len(word) > 1 and bool(self._frequent[_word_slot(word)])
+
+    def _cost(self, trigram: str) -> float:
+        known = self._costs.get(trigram)
+        if known is None:
+            if len(self._costs) > REMEMBERED_COSTS:
+                self._costs.clear()
+            x, y, z = map(ord, trigram)
+            known = math.log((self._contexts[_context_slot(x, y)] + 10.0) / (self._trigrams[_trigram_slot(x, y, z)] + 0.1))
+            self._costs[trigram] = known
+        return known
 
     @staticmethod
     def readings(observed: str, before: str) -> list[tuple[str, float]]:
@@ -83,7 +114,7 @@ class Restorer:
             for state, (cost, plain) in best.items():
                 for letter, extra in options:
                     if letter:
-                        new = (cost + extra + self._cost(state[0], state[1], letter), plain + letter)
+                        new = (cost + extra + self._cost(state + letter), plain + letter)
                         to = state[1] + letter
                     else:
                         new, to = (cost + extra, plain), state
@@ -92,17 +123,28 @@ class Restorer:
             best, before = reached, observed
         return min(best.values())[1].strip()
 
+    def strangeness(self, plain: str) -> float:
+        """Cost of some words under the language model, per letter, so that each further word counts against them."""
+        padded = f"  {plain} "
+        return sum(self._cost(padded[i : i + 3]) for i in range(len(padded) - 2)) / max(1, len(plain.replace(" ", "")))
+
     def words_of(self, token: str) -> tuple[str, ...]:
         """Plain words of one lower-case token without white space."""
         core = _SIGN_RUN.sub("", token.strip(_OUTER_SIGNS))
-        if core.isalpha():
-            return (self.decode(core),) if _STRETCHED.search(core) else (core,)
-        letters = sum(map(str.isalpha, core))
-        disguised = all(c.isalpha() or c in LOOK_ALIKES or c in SEPARATORS for c in core)
-        single = all(len(piece) == 1 for piece in _LETTERS.findall(core))
-        if disguised and letters * 3 >= len(core) and (single or not any(c in SEPARATORS for c in core)):
-            return tuple(self.decode(core).split())
-        return tuple(_LETTERS.findall(core))
+        if core.isalpha() and not _DOUBLED.search(core):
+            return (core,)
+        plain = tuple(_LETTERS.findall(core))
+        stretched = _STRETCHED.search(core)
+        if not plain or not stretched and all(map(self._is_frequent, plain)):
+            return plain
+        if not all(c.isalpha() or c in LOOK_ALIKES or c in SEPARATORS for c in core):
+            return plain
+        readings = [self.decode(core)]
+        if any(c in SEPARATORS for c in core):
+            readings.append(self.decode("".join(c for c in core if c not in SEPARATORS)))
+        if not stretched:
+            readings.append(" ".join(plain))
+        return tuple(min(readings, key=self.strangeness).split())
 
     def join_spaced(self, text: str) -> str:
         """Lower-cased text with spaced-out words (``i d i o t``) joined."""

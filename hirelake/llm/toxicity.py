@@ -1,6 +1,6 @@
 """Toxicity scores that see through disguised spellings.
 
-The character language model counts trigrams of all documents. A logistic
+The character language model counts trigrams and words of all documents. A logistic
 model over the distinct words of the restored text is fitted on a bounded
 sample of labelled documents; its L1 penalty leaves only telling words.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm import ftrl
-from hirelake.llm.obfuscation import CONTEXT_BITS, TRIGRAM_BITS, Restorer, count_trigrams
+from hirelake.llm.obfuscation import CONTEXT_BITS, TRIGRAM_BITS, WORD_BITS, Restorer, count_trigrams, count_words
 from hirelake.llm.samples import even_sample, held_out
 
 ROWS_PER_LABEL = 3000
@@ -24,6 +24,7 @@ TOXIC_FROM = 0.3
 REMEMBERED_TOKENS = 500_000
 
 _PAGE = 1 << 12
+_SIZES = (1 << TRIGRAM_BITS, 1 << CONTEXT_BITS, 1 << WORD_BITS)
 _COUNT_CHARACTERS = 2_000_000
 
 
@@ -32,16 +33,15 @@ def features(words: tuple[str, ...]) -> set[str]:
     return {*words, *(f"{word[:6]}*" for word in words if len(word) > 6)}
 
 
-def character_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """Hashed trigram and context counts over every character of every text."""
+def character_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, ...]:
+    """Hashed counts of trigrams, their contexts and words over every character of every text."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((1 << TRIGRAM_BITS) + (1 << CONTEXT_BITS), np.int64)
+        total = np.zeros(sum(_SIZES), np.int64)
 
         def add(waiting: list[str]) -> None:
-            trigrams, contexts = count_trigrams("  ".join(waiting))
-            total[: len(trigrams)] += trigrams
-            total[len(trigrams) :] += contexts
+            together = "  ".join(waiting)
+            total[:] += np.concatenate([*count_trigrams(together), count_words(together)])
 
         for frame in frames:
             waiting, size = [], 0
@@ -64,10 +64,10 @@ def character_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, np
 
     schema = "page long, counts binary"
     pages = docs.select(F.col(text).alias("text")).mapInPandas(count, schema).groupBy("page").applyInPandas(merge, schema)
-    total = np.zeros((1 << TRIGRAM_BITS) + (1 << CONTEXT_BITS), np.int64)
+    total = np.zeros(sum(_SIZES), np.int64)
     for page, counts in pages.toPandas().itertuples(index=False):
         total[page * _PAGE : (page + 1) * _PAGE] = np.frombuffer(counts, np.int64)
-    return total[: 1 << TRIGRAM_BITS], total[1 << TRIGRAM_BITS :]
+    return tuple(np.split(total, np.cumsum(_SIZES)[:-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, restorer: Restorer, key: str = "doc_id", text: str = "text",
@@ -115,6 +115,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     NULL and empty texts get the score of a text without telling words. When
     the labels to learn from hold one class only, every text gets that class.
+    Texts of any length count in full, repeated rows are scored each, and other
+    columns are neither read nor returned.
     """
     restorer = Restorer(*character_model(docs, text))
     weights, intercept = train(docs, labels, restorer, key, text, label, per_label)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.language_id import identify_languages
 from hirelake.llm.mixing import mix_sources
-from hirelake.llm.obfuscation import Restorer, count_trigrams
+from hirelake.llm.obfuscation import Restorer, count_trigrams, count_words
 from hirelake.llm.queries import TOKENIZER
 from hirelake.llm.samples import held_out
 from hirelake.llm.token_counts import count_tokens
@@ -34,8 +34,24 @@ def test_toxicity_of_held_out_documents(spark, medium):
     assert score_toxicity(docs, labels.where("toxic = 0")).agg(F.max("predicted")).first()[0] == 0
 
 
+def test_toxicity_of_odd_rows(spark, documents):
+    # Insults and labels made up for this test.
+    texts = ["you are an idiot"] * 400 + ["you are a friend"] * 400 + [None, "", "friend " * 50_000 + "1d10t", "what a friend"]
+    docs = documents(texts).withColumns({"score": F.lit("x"), "predicted": F.lit(None)})
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(800)], "doc_id long, toxic int")
+    rows = {r.doc_id: r for r in score_toxicity(docs.union(docs.where("doc_id = 800")), labels).collect()}
+    assert rows[800].score == rows[801].score and rows[802].score > rows[803].score and rows[802].predicted == 1
+    assert score_toxicity(docs.where("false"), labels).count() == 0
+
+
 def test_disguised_words_are_restored():
-    restorer = Restorer(*count_trigrams("an idiot and a clown met the stupid idiot in town " * 50))
+    plain = "an idiot and a clown met the stupid idiot in town with worthless feeling for the well-known book of 2020 " * 50
+    restorer = Restorer(*count_trigrams(plain), count_words(plain))
+    # Disguises made up for this test: doubled letters, signs within words, mostly digits, wide spaces.
+    for disguised, word in {"idiiot": "idiot", "st.upid": "stupid", "wor-thless": "worthless", "1d107": "idiot", "i.d-i_o.t": "idiot"}.items():
+        assert restorer.words_of(disguised) == (word,)
+    assert restorer.join_spaced("an i  d  i  o  t met") == "an idiot met"
+    assert [restorer.words_of(w) for w in ("feeling", "book,", "well-known", "2020", "")] == [("feeling",), ("book",), ("well", "known"), (), ()]
     assert restorer.words_of("1d10t") == ("idiot",)
     assert restorer.words_of("idiooooot!!") == ("idiot",)
     assert restorer.words_of("$tup1d") == ("stupid",)
