@@ -42,21 +42,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     key and text; the result has no repeated rows.
     """
     worded = items.select(F.col(item_key).alias("item"), plain_words(F.col(item_text)).alias("item_words")).where(
-        F.size("item_words") > 0).withColumn("width", F.least(F.size("item_words"), F.lit(WIDTH))).distinct()
+        F.size("item_words") > 0).distinct().select(
+        "*", F.least(F.size("item_words"), F.lit(WIDTH)).alias("width"), F.xxhash64("item", "item_words").alias("number"))
     widths = sorted(r.width for r in worded.select("width").distinct().collect())
     texts = docs.select(F.col(key).alias("doc"), plain_words(F.col(text)).alias("words"))
-    found = []
+    found, sets = [], []
     for width in widths:
         sized = worded.where(F.col("width") == width).withColumn("item_shingles", shingles(F.col("item_words"), width))
-        sized = item_sketches(sized.select("item", "item_shingles"), threshold)
-        index = broadcast_if_small(sized.select("item", "item_shingles", F.explode("sketch").alias("hash")))
-        candidates = texts.select("doc", F.explode(shingles(F.col("words"), width)).alias("hash")).join(
-            index, "hash").select("doc", "item", "item_shingles").distinct()
-        found.append(candidates.withColumn("width", F.lit(width)))
+        sized = sized.select("number", "item", "width", "item_shingles")
+        # The index holds two numbers an entry; whole shingle sets are joined to the candidates only.
+        index = broadcast_if_small(item_sketches(sized, threshold).select("number", F.explode("sketch").alias("hash")))
+        found.append(texts.select("doc", F.explode(shingles(F.col("words"), width)).alias("hash")).join(
+            index, "hash").select("doc", "number").distinct())
+        sets.append(sized)
     if not found:
-        found = [texts.select("doc", F.lit(None).alias("item"), F.array().cast("array<bigint>").alias("item_shingles"),
-                              F.lit(WIDTH).alias("width")).where("false")]
-    candidates = reduce(DataFrame.unionByName, found).checkpoint()
+        found = [texts.select("doc", F.lit(0).cast("long").alias("number")).where("false")]
+        sets = [worded.select("number", "item", "width", F.array().cast("array<bigint>").alias("item_shingles"))]
+    candidates = reduce(DataFrame.unionByName, found).join(reduce(DataFrame.unionByName, sets), "number").checkpoint()
     held = texts.withColumnRenamed("doc", "held_doc").join(broadcast_if_small(candidates), F.col("held_doc").eqNullSafe(F.col("doc")))
     there = F.lit(None)
     for width in widths:
