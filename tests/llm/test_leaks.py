@@ -16,8 +16,10 @@ def grams(text, width):
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
-def test_leaks_equal_brute_force(spark, documents, prose):
+def test_leaks_equal_brute_force(spark, documents):
     rng = random.Random(3)
+    # Made-up words.
+    prose = lambda words: " ".join(f"w{rng.randrange(5000)}" for _ in range(words))
     items = [prose(n) for n in (1, 3, 5, 6, 9, 14, 30, 30, 60, 120)] + ["", None, "?!"]
     items.append(items[4])
     texts = [None, "", prose(40)]
