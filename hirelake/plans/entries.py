@@ -24,7 +24,7 @@ from hirelake.functions import (
     remote_flag as looks_remote,
     utc_instant,
 )
-from hirelake.operators import duplicates, employers, gold, graph, history, pay, quality, roles, silver, suggestions, twins, versions
+from hirelake.operators import alerts, duplicates, employers, gold, graph, history, pay, quality, roles, silver, suggestions, twins, versions
 from hirelake.plans import jobs, trace
 from hirelake.plans import reports as R
 from hirelake.operators.patterns import distinct_patterns
@@ -151,6 +151,13 @@ def silver_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.silver_backfill(bronze, BACKFILL_DATES, session.work_folder(spark, "silver"), WINDOW_DAYS)
 
 
+def late_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve Silver snapshots as first built, and which of them late rows made stale; those are rebuilt."""
+    bronze, target = _one(spark, folder, "bronze_postings"), session.work_folder(spark, "silver")
+    jobs.silver_backfill(bronze, BACKFILL_DATES, target, WINDOW_DAYS, first_build=True)
+    return jobs.late_repair(bronze, BACKFILL_DATES, target, WINDOW_DAYS)
+
+
 def bronze_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze lines that cannot become Silver rows, with the reason, written to a quarantine table."""
     rejects = B.bronze_rejects(_one(spark, folder, "bronze_lines"))
@@ -458,6 +465,11 @@ def role_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return suggestions.role_suggestions(*_tables(spark, folder, "fact_postings", "role_rules"))
 
 
+def job_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten newest of the new jobs that fit each saved search."""
+    return alerts.job_alerts(*_tables(spark, folder, "fact_postings", "saved_searches"))
+
+
 def pay_by_role(spark: SparkSession, folder: str) -> DataFrame:
     """What each role pays, per currency and pay interval."""
     return pay.pay_by_role(*_tables(spark, folder, "ashby_payloads", "role_rules"))
@@ -583,3 +595,11 @@ def stream_role_demand(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_role_demand(fact, rules, f"{work}/demand", f"{work}/checkpoint").select(
         "snapshot_date", "role", "job_count"
     )
+
+
+def live_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand per role on the newest landing day, kept up to date as Bronze lines stream in."""
+    lines, rules = _tables(spark, folder, "bronze_lines", "role_rules")
+    arriving = streams.stream_table(spark, folder, "bronze_lines", lines.schema)
+    work = session.work_folder(spark, "stream")
+    return streams.stream_live_demand(arriving, rules, f"{work}/live", f"{work}/checkpoint").select("role", "job_count", "snapshot_date")

@@ -13,7 +13,7 @@ import logging
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators.gold import demand_by_role, fact_rows, posting_roles
@@ -227,7 +227,14 @@ def window_segments(dates: list[date], window_days: int) -> list[tuple[date, dat
     return segments
 
 
-def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int) -> DataFrame:
+def _run_time(day: Column) -> Column:
+    """The instant at which the snapshot of ``day`` is built."""
+    return F.timestamp_micros(F.unix_date(day).cast("long") * 86_400_000_000 + (
+        (RUN_HOUR.hour * 3600 + RUN_HOUR.minute * 60) * 1_000_000
+    ))
+
+
+def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int, first_build: bool = False) -> DataFrame:
     """Silver candidates for many snapshots at once, pre-reduced.
 
     Landing days are cut into segments (:func:`window_segments`). The best
@@ -237,6 +244,9 @@ def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int) ->
     the segment winners is the best of the window, since the version order is
     total, so the result equals one pass per snapshot while shuffling each
     row's copies per segment instead of per snapshot.
+
+    With ``first_build``, each snapshot sees only rows written by its run time;
+    rows then compete within the set of snapshots that see them.
     """
     segments = window_segments(dates, window_days)
     landed = F.col("ingest_date")
@@ -246,15 +256,16 @@ def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int) ->
         segment = F.when(inside, F.lit(index)) if segment is None else segment.when(inside, F.lit(index))
     covering = F.create_map(*[x for index, (_, _, ds) in enumerate(segments)
                               for x in (F.lit(index), F.array(*[F.lit(d) for d in ds]))])
-    typed = silver_types(drop_missing_id(bronze)).select(
+    typed = silver_types(drop_missing_id(bronze), *(["written_at"] if first_build else [])).select(
         posting_id("source", "source_job_id").alias("job_id"), "*", segment.alias("_segment")
     ).where(F.col("_segment").isNotNull())
-    winners = first_per_key(typed, ["_segment", "job_id"], latest_version_order())
-    spread = winners.select("*", F.explode(covering[F.col("_segment")]).alias("snapshot_date"))
-    run_micros = F.unix_date("snapshot_date").cast("long") * 86_400_000_000 + (
-        (RUN_HOUR.hour * 3600 + RUN_HOUR.minute * 60) * 1_000_000
-    )
-    run_time = F.timestamp_micros(run_micros)
+    group, seen_by = "_segment", covering[F.col("_segment")]
+    if first_build:
+        in_time = F.filter(seen_by, lambda day: F.coalesce(F.col("written_at") <= _run_time(day), F.lit(True)))
+        typed, group, seen_by = typed.withColumn("_seen_by", in_time), "_seen_by", F.col("_seen_by")
+    winners = first_per_key(typed, [group, "job_id"], latest_version_order())
+    spread = winners.select("*", F.explode(seen_by).alias("snapshot_date"))
+    run_time = _run_time(F.col("snapshot_date"))
     return spread.select(
         "*",
         content_hash("company", "title", "location").alias("dedup_hash"),
@@ -266,13 +277,14 @@ def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int) ->
 
 def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
                     window_days: int = DEFAULT_WINDOW_DAYS, again: bool = False,
-                    dates_per_write: int = DATES_PER_WRITE) -> DataFrame:
+                    dates_per_write: int = DATES_PER_WRITE, first_build: bool = False) -> DataFrame:
     """Build Silver for many snapshot dates in one job.
 
     Each date D sees only Bronze landed from D-(window_days-1) to D, with run
     time D 12:00 UTC. Dates already finished under ``silver_uri`` are skipped
     unless ``again`` is set, so a restart after a stop redoes only what is missing;
     pending dates are marked finished after every ``dates_per_write`` of them, which are built together (see :func:`_stamp_for_dates`) and written partitioned by date.
+    With ``first_build``, dates get the snapshot they had when first built: rows with a later ``written_at`` don't count.
     """
     spark = bronze.sparkSession
     wanted = sorted(set(dates))
@@ -280,13 +292,58 @@ def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
     for dates_now in _groups([d for d in wanted if d not in done], dates_per_write):
         earliest = dates_now[0] - timedelta(days=window_days - 1)
         source = bronze.where(F.col("ingest_date").between(F.lit(earliest), F.lit(dates_now[-1])))
-        stamped = _stamp_for_dates(source, dates_now, window_days)
+        stamped = _stamp_for_dates(source, dates_now, window_days, first_build)
         snapshots_replace(latest_per_posting(stamped), silver_uri, dates_now, rebalance=True)
         mark_completed(spark, silver_uri, dates_now)
     table = snapshot_table(spark, silver_uri)
     return table.where(F.col("snapshot_date").isin(*wanted)).select(*SILVER_COLUMNS)
 
 
+def late_rows(bronze: DataFrame, dates: list[date], window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Per snapshot date, the rows with an id in its window that were written after its run time; dates without any have no row."""
+    missed_by = F.filter(F.array(*[F.lit(d) for d in dates]), lambda day: F.col("ingest_date").between(
+        F.date_sub(day, window_days - 1), day) & (F.col("written_at") > _run_time(day)))
+    return drop_missing_id(bronze).select(F.explode(missed_by).alias("snapshot_date")).groupBy("snapshot_date").agg(
+        F.count("*").alias("late_rows"))
+
+
+def late_repair(bronze: DataFrame, dates: Iterable[date], silver_uri: str, window_days: int = DEFAULT_WINDOW_DAYS,
+                dates_per_write: int = DATES_PER_WRITE) -> DataFrame:
+    """Rebuild the Silver snapshots at ``silver_uri`` that late Bronze rows have made stale.
+
+    Only dates with late rows are built again. One whose new snapshot has more
+    postings, or other values in any column, is stale and replaced; all other
+    partitions stay as they are. Returns one row per date with what was found.
+    A call after a stop goes on with the dates that are still stale and no
+    longer counts postings of those already repaired.
+    """
+    spark, wanted = bronze.sparkSession, sorted(set(dates))
+    checkpoint_root(spark)
+    late = {r.snapshot_date: r.late_rows for r in late_rows(bronze, wanted, window_days).collect()} if wanted else {}
+    differences = {}
+    for dates_now in _groups(sorted(late), dates_per_write):
+        window = F.col("ingest_date").between(F.lit(dates_now[0] - timedelta(days=window_days - 1)), F.lit(dates_now[-1]))
+        # Stored once: it is compared with the old snapshots and then takes their place.
+        repaired = latest_per_posting(_stamp_for_dates(bronze.where(window), dates_now, window_days)).checkpoint()
+        stored = snapshot_table(spark, silver_uri).where(F.col("snapshot_date").isin(dates_now))
+        keys = ["snapshot_date", "job_id"]
+        same = F.lit(True)
+        for name in (c for c in SILVER_COLUMNS if c not in keys):
+            same = same & F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
+        pairs = repaired.alias("new").join(stored.withColumn("_stored", F.lit(True)).alias("old"), keys, "left")
+        found = pairs.groupBy("snapshot_date").agg(
+            F.count_if(F.col("_stored").isNull()).alias("new_postings"),
+            F.count_if(F.col("_stored").isNotNull() & ~same).alias("changed_postings"))
+        changes = {r.snapshot_date: (r.new_postings, r.changed_postings) for r in found.collect()}
+        stale = [d for d in dates_now if any(changes.get(d, ()))]
+        if stale:
+            snapshots_replace(repaired, silver_uri, stale, rebalance=True)
+        differences |= changes
+    rows = [(d, late.get(d, 0), *differences.get(d, (0, 0)), any(differences.get(d, ()))) for d in wanted]
+    return spark.createDataFrame(
+        rows, "snapshot_date date, late_rows long, new_postings long, changed_postings long, is_stale boolean")
+
+
 def silver_merge_job(silver: DataFrame, bronze: DataFrame, landing_day: date, silver_uri: str,
                      run_time: datetime | None = None) -> DataFrame:
     """Upsert one landing day of Bronze into the latest Silver snapshot and
