@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -61,6 +62,15 @@ def phrases(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
 
 
+def test_twins_of_long_descriptions_take_no_time_per_phrase(spark):
+    # Made-up words; a text that is split again for each of its phrases takes many minutes here.
+    words = [f"w{i}" for i in range(20_000)]
+    rows = [("a", dt.date(2025, 3, 5), True, "one", "t", " ".join(words)), ("b", dt.date(2025, 3, 5), True, "two", "t", " ".join(words))]
+    began = time.monotonic()
+    assert {(r.job_id, r.match_id) for r in missed_duplicates(spark.createDataFrame(rows, SILVER)).collect()} == {("a", "b"), ("b", "a")}
+    assert time.monotonic() - began < 90
+
+
 def test_twins_equal_brute_force(spark):
     import random
 
