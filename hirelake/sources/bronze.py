@@ -143,7 +143,7 @@ def bronze_lines_json(bronze: DataFrame) -> Column:
 
 
 def bronze_write(bronze: DataFrame, uri: str, day: str = "ingest_date") -> None:
-    """Write Bronze rows as UTF-8 NDJSON under ``uri/source=S/date=D/``.
+    """Write Bronze rows as UTF-8 NDJSON, gzipped, under ``uri/source=S/date=D/``.
 
     ``source`` is both in the body and in the path. Only the (source, day)
     folders present in ``bronze`` are replaced; every other folder stays. Rows
@@ -160,6 +160,7 @@ def bronze_write(bronze: DataFrame, uri: str, day: str = "ingest_date") -> None:
         .hint("rebalance", "source", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "gzip")
         .partitionBy("source", "date")
         .text(uri)
     )

@@ -65,6 +65,15 @@ def test_bronze_write_round_trip_and_partition_replace(spark, small, tmp_path):
     assert sorted(p.name for p in (tmp_path / "bronze").glob("source=*/date=*")) == folders_before
 
 
+def test_bronze_files_take_less_room_than_their_lines(spark, small, tmp_path):
+    bronze = spark.read.parquet(f"{small}/bronze_postings.parquet")
+    B.bronze_write(bronze, str(tmp_path / "bronze"))
+    lines = spark.read.text(str(tmp_path / "bronze"))
+    assert lines.count() == bronze.count()
+    size = sum(p.stat().st_size for p in (tmp_path / "bronze").rglob("part-*"))
+    assert size < lines.select(F.sum(F.octet_length("value"))).first()[0] / 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_latest_per_posting_matches_plain_python(spark, scale):
     folder = data_folder(scale)
