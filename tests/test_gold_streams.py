@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from hirelake.operators import gold, graph
 from hirelake.plans import entries as E
 from hirelake.plans import jobs
 from hirelake.plans import reports as R
+from hirelake.session import checkpoint_root
 from hirelake.sources import catalog
 from hirelake.sources.snapshots import snapshot_read, snapshot_write, written_snapshots
 from hirelake.streaming import jobs as streams
@@ -119,6 +121,19 @@ def test_stream_latest_postings_equals_batch(spark, scale, tmp_path):
     assert multiset(got) == multiset(expected.select(*got.columns))
 
 
+@pytest.mark.parametrize("query, name", [
+    (E.stream_role_demand, "fact_postings"),
+])
+def test_a_backlog_of_small_files_is_one_batch(spark, small, tmp_path, query, name):
+    source, root = tmp_path / "in", Path(checkpoint_root(spark).removeprefix("file:"))
+    spark.read.parquet(f"{small}/{name}.parquet").repartition(4).write.parquet(f"{source}/{name}.parquet")
+    spark.read.parquet(f"{small}/role_rules.parquet").write.parquet(f"{source}/role_rules.parquet")
+    before = set(root.glob("stream-*/checkpoint/commits/[0-9]*"))
+    assert multiset(query(spark, str(source))) == multiset(query(spark, small))
+    # One batch for the four files, and one for the single file.
+    assert len(set(root.glob("stream-*/checkpoint/commits/[0-9]*")) - before) == 2
+
+
 def test_stream_counts_restart_without_double_counting(spark, small, tmp_path):
     schema = split_into_files(spark, small, "bronze_lines", tmp_path / "in")
     files = sorted((tmp_path / "in").glob("bronze_lines-*.parquet"))
