@@ -125,6 +125,7 @@ def test_stream_latest_postings_equals_batch(spark, scale, tmp_path):
     (E.stream_role_demand, "fact_postings"),
     (E.stream_latest_postings, "bronze_lines"),
     (E.stream_ingest_counts, "bronze_lines"),
+    (E.live_demand, "bronze_lines"),
 ])
 def test_a_backlog_of_small_files_is_one_batch(spark, small, tmp_path, query, name):
     source, root = tmp_path / "in", Path(checkpoint_root(spark).removeprefix("file:"))
