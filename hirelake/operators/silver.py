@@ -47,11 +47,20 @@ def snapshot_stamp(bronze: DataFrame, snapshot_date: date, run_time: datetime) -
     ).select(*STAMPED_COLUMNS)
 
 
-def latest_per_posting(stamped: DataFrame) -> DataFrame:
+def latest_per_posting(stamped: DataFrame, seen_by: str | None = None) -> DataFrame:
     """One Silver row per (snapshot_date, job_id): the most recently posted
     version, ties broken by landing day and then content (see
-    ``latest_version_order``). Not deduplicated by content."""
-    return first_per_key(stamped, ["snapshot_date", "job_id"], latest_version_order()).select(*SILVER_COLUMNS)
+    ``latest_version_order``). Not deduplicated by content.
+
+    With ``seen_by``, an array column of the snapshots that see a version, each
+    version stays one row, whatever the number of snapshots: its array keeps
+    those in which it is the latest, and versions that are so in none are left
+    out. A posting may then have a few versions for each snapshot at most."""
+    if seen_by is None:
+        return first_per_key(stamped, ["snapshot_date", "job_id"], latest_version_order()).select(*SILVER_COLUMNS)
+    later = Window.partitionBy("job_id").orderBy(*latest_version_order()).rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.flatten(F.collect_list(seen_by).over(later))
+    return stamped.withColumn(seen_by, F.array_except(seen_by, taken)).where(F.size(seen_by) > 0)
 
 
 # Largest number of arriving posting ids broadcast to split the current

@@ -21,7 +21,7 @@ from hirelake.operators.ordering import first_per_key, latest_version_order
 from hirelake.operators.silver import drop_missing_id, latest_per_posting, silver_merge, silver_types, snapshot_stamp
 from hirelake.functions import content_hash, posting_id, utc_instant
 from hirelake.session import checkpoint_root
-from hirelake.schemas import DEMAND_COLUMNS, SILVER_COLUMNS, STAMPED_COLUMNS
+from hirelake.schemas import DEMAND_COLUMNS, SILVER_COLUMNS
 from hirelake.sources import bronze as B
 from hirelake.sources.catalog import gold_register, partition_rows
 from hirelake.sources.feeds import flatten_pages
@@ -234,16 +234,15 @@ def _run_time(day: Column) -> Column:
     ))
 
 
-def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int, first_build: bool = False) -> DataFrame:
-    """Silver candidates for many snapshots at once, pre-reduced.
+def _latest_for_dates(bronze: DataFrame, dates: list[date], window_days: int, first_build: bool = False) -> DataFrame:
+    """The versions that make up many snapshots, each once, with the array ``snapshots`` of those it belongs to.
 
     Landing days are cut into segments (:func:`window_segments`). The best
     version of each posting within a segment is found first, in one shuffle of
-    the Bronze rows; only those winners are sent on to every snapshot whose
-    window holds their segment, stamped with its date and run time. The best of
-    the segment winners is the best of the window, since the version order is
-    total, so the result equals one pass per snapshot while shuffling each
-    row's copies per segment instead of per snapshot.
+    the Bronze rows; only those winners then compete for the snapshots whose
+    window holds their segment. The best of the segment winners is the best of
+    the window, since the version order is total, so the result equals one pass
+    per snapshot, while descriptions travel once and not once per snapshot.
 
     With ``first_build``, each snapshot sees only rows written by its run time;
     rows then compete within the set of snapshots that see them.
@@ -264,15 +263,19 @@ def _stamp_for_dates(bronze: DataFrame, dates: list[date], window_days: int, fir
         in_time = F.filter(seen_by, lambda day: F.coalesce(F.col("written_at") <= _run_time(day), F.lit(True)))
         typed, group, seen_by = typed.withColumn("_seen_by", in_time), "_seen_by", F.col("_seen_by")
     winners = first_per_key(typed, [group, "job_id"], latest_version_order())
-    spread = winners.select("*", F.explode(seen_by).alias("snapshot_date"))
+    return latest_per_posting(winners.withColumn("snapshots", seen_by).drop("_segment", "_seen_by", "written_at"), "snapshots")
+
+
+def _silver_rows(versions: DataFrame) -> DataFrame:
+    """The Silver rows of every snapshot in the array ``snapshots``, stamped with its date and run time."""
     run_time = _run_time(F.col("snapshot_date"))
-    return spread.select(
+    return versions.select("*", F.explode("snapshots").alias("snapshot_date")).select(
         "*",
         content_hash("company", "title", "location").alias("dedup_hash"),
         run_time.alias("first_seen_at"),
         run_time.alias("last_seen_at"),
         F.lit(True).alias("is_active"),
-    ).select(*STAMPED_COLUMNS)
+    ).select(*SILVER_COLUMNS)
 
 
 def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
@@ -283,7 +286,8 @@ def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
     Each date D sees only Bronze landed from D-(window_days-1) to D, with run
     time D 12:00 UTC. Dates already finished under ``silver_uri`` are skipped
     unless ``again`` is set, so a restart after a stop redoes only what is missing;
-    pending dates are marked finished after every ``dates_per_write`` of them, which are built together (see :func:`_stamp_for_dates`) and written partitioned by date.
+    pending dates are marked finished after every ``dates_per_write`` of them, which are built together (see :func:`_latest_for_dates`) and written partitioned by date.
+    Every task writes its postings to all dates, so a date has as many files as there are tasks.
     With ``first_build``, dates get the snapshot they had when first built: rows with a later ``written_at`` don't count.
     """
     spark = bronze.sparkSession
@@ -292,8 +296,8 @@ def silver_backfill(bronze: DataFrame, dates: Iterable[date], silver_uri: str,
     for dates_now in _groups([d for d in wanted if d not in done], dates_per_write):
         earliest = dates_now[0] - timedelta(days=window_days - 1)
         source = bronze.where(F.col("ingest_date").between(F.lit(earliest), F.lit(dates_now[-1])))
-        stamped = _stamp_for_dates(source, dates_now, window_days, first_build)
-        snapshots_replace(latest_per_posting(stamped), silver_uri, dates_now, rebalance=True)
+        versions = _latest_for_dates(source, dates_now, window_days, first_build)
+        snapshots_replace(_silver_rows(versions), silver_uri, dates_now)
         mark_completed(spark, silver_uri, dates_now)
     table = snapshot_table(spark, silver_uri)
     return table.where(F.col("snapshot_date").isin(*wanted)).select(*SILVER_COLUMNS)
@@ -324,7 +328,7 @@ def late_repair(bronze: DataFrame, dates: Iterable[date], silver_uri: str, windo
     for dates_now in _groups(sorted(late), dates_per_write):
         window = F.col("ingest_date").between(F.lit(dates_now[0] - timedelta(days=window_days - 1)), F.lit(dates_now[-1]))
         # Stored once: it is compared with the old snapshots and then takes their place.
-        repaired = latest_per_posting(_stamp_for_dates(bronze.where(window), dates_now, window_days)).checkpoint()
+        repaired = _silver_rows(_latest_for_dates(bronze.where(window), dates_now, window_days).checkpoint())
         stored = snapshot_table(spark, silver_uri).where(F.col("snapshot_date").isin(dates_now))
         keys = ["snapshot_date", "job_id"]
         same = F.lit(True)

@@ -198,6 +198,31 @@ def test_silver_backfill_equals_one_snapshot_at_a_time(spark, scale, tmp_path):
             map(tuple, one.collect()))
 
 
+def test_versions_stay_one_row_for_all_their_snapshots(spark):
+    day = lambda n: dt.date(2025, 3, n)
+    rows = [("a", "old", "2025-03-01", day(1)), ("a", "new", "2025-03-03", day(3)), ("a", "older", "2025-02-01", day(4)), ("b", "only", None, day(2))]
+    bronze = spark.createDataFrame(
+        [("lever", "t", i, "C", title, None, None, None, posted, "d", landed, dt.datetime(2025, 3, 5)) for i, title, posted, landed in rows],
+        "source string, board_token string, source_job_id string, company string, title string, location string, remote boolean, "
+        "apply_url string, posted_at string, description string, ingest_date date, written_at timestamp")
+    versions = lambda **named: sorted((r.title, sorted(d.day for d in r.snapshots)) for r in jobs._latest_for_dates(
+        bronze, [day(n) for n in range(1, 8)], 4, **named).collect())
+    assert versions() == [("new", [3, 4, 5, 6]), ("old", [1, 2]), ("older", [7]), ("only", [2, 3, 4, 5])]
+    assert versions(first_build=True) == [("new", [5, 6]), ("older", [7]), ("only", [5])]
+
+
+def test_a_backfill_shuffles_rows_by_posting_only(spark, small, tmp_path, monkeypatch):
+    written = []
+    write = jobs.snapshots_replace
+    monkeypatch.setattr(jobs, "snapshots_replace", lambda df, *more, **named: (written.append((df, named)), write(df, *more, **named)))
+    jobs.silver_backfill(spark.read.parquet(f"{small}/bronze_postings.parquet"), E.BACKFILL_DATES, f"{tmp_path}/silver")
+    (rows, named), = written
+    assert not named.get("rebalance")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 2
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_silver_merge_on_tables_matches_plain_python(spark, scale, tmp_path):
     folder = data_folder(scale)
