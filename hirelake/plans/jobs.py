@@ -331,17 +331,19 @@ def late_repair(bronze: DataFrame, dates: Iterable[date], silver_uri: str, windo
         repaired = _silver_rows(_latest_for_dates(bronze.where(window), dates_now, window_days).checkpoint())
         stored = snapshot_table(spark, silver_uri).where(F.col("snapshot_date").isin(dates_now))
         keys = ["snapshot_date", "job_id"]
-        same = F.lit(True)
-        for name in (c for c in SILVER_COLUMNS if c not in keys):
-            same = same & F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}"))
-        pairs = repaired.alias("new").join(stored.withColumn("_stored", F.lit(True)).alias("old"), keys, "left")
+        # Digests are compared, so that descriptions stay where they are.
+        values = F.to_json(F.struct(*(c for c in SILVER_COLUMNS if c not in keys)), {
+            "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        digest = F.unhex(F.sha2(values, 256))
+        pairs = repaired.select(*keys, digest.alias("_new")).join(stored.select(*keys, digest.alias("_stored")), keys, "left")
+        same = F.col("_new") == F.col("_stored")
         found = pairs.groupBy("snapshot_date").agg(
             F.count_if(F.col("_stored").isNull()).alias("new_postings"),
             F.count_if(F.col("_stored").isNotNull() & ~same).alias("changed_postings"))
         changes = {r.snapshot_date: (r.new_postings, r.changed_postings) for r in found.collect()}
         stale = [d for d in dates_now if any(changes.get(d, ()))]
         if stale:
-            snapshots_replace(repaired, silver_uri, stale, rebalance=True)
+            snapshots_replace(repaired, silver_uri, stale)
         differences |= changes
     rows = [(d, late.get(d, 0), *differences.get(d, (0, 0)), any(differences.get(d, ()))) for d in wanted]
     return spark.createDataFrame(

@@ -96,6 +96,16 @@ def test_repair_equals_one_build_per_date(spark, scale, tmp_path):
     assert not any(r.is_stale for r in jobs.late_repair(bronze, dates, uri).collect())
 
 
+def test_repaired_snapshots_are_written_without_a_shuffle(spark, small, tmp_path, monkeypatch):
+    bronze, dates = spark.read.parquet(f"{small}/bronze_postings.parquet"), E.BACKFILL_DATES[::4]
+    jobs.silver_backfill(bronze, dates, f"{tmp_path}/silver", first_build=True)
+    written = []
+    monkeypatch.setattr(jobs, "snapshots_replace", lambda df, uri, dates, **named: written.append((df, named)))
+    assert any(r.is_stale for r in jobs.late_repair(bronze, dates, f"{tmp_path}/silver").collect())
+    (rows, named), = written
+    assert not named.get("rebalance") and "Exchange" not in rows._jdf.queryExecution().executedPlan().toString().split("Scan ExistingRDD")[0]
+
+
 def demand(rows):
     return {(r.role, r.job_count, r.snapshot_date) for r in rows.collect()}
 
