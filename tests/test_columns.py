@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -26,6 +27,15 @@ from hirelake.functions import jsonvalues as J
 UTC = dt.timezone.utc
 
 
+def test_batches_for_python_are_limited_by_bytes(spark):
+    @F.pandas_udf("long")
+    def batch_bytes(texts: pd.Series) -> pd.Series:
+        return pd.Series([texts.str.len().sum()] * len(texts))
+
+    texts = spark.range(100, numPartitions=1).select(F.repeat(F.lit("a"), F.lit(100_000) + F.col("id").cast("int")).alias("text"))
+    assert texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 3_000_000
+
+
 def one_column(spark, values, kind="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {kind}")
 
