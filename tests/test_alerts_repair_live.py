@@ -98,6 +98,7 @@ def test_repair_equals_one_build_per_date(spark, scale, tmp_path):
 
 def test_repaired_snapshots_are_written_without_a_shuffle(spark, small, tmp_path, monkeypatch):
     bronze, dates = spark.read.parquet(f"{small}/bronze_postings.parquet"), E.BACKFILL_DATES[::4]
+    bronze = bronze.withColumn("written_at", F.col("written_at") + F.expr("interval 9 days"))
     jobs.silver_backfill(bronze, dates, f"{tmp_path}/silver", first_build=True)
     written = []
     monkeypatch.setattr(jobs, "snapshots_replace", lambda df, uri, dates, **named: written.append((df, named)))
