@@ -410,9 +410,12 @@ def gold_backfill(silver: DataFrame, rules: DataFrame, fact_uri: str, demand_uri
 
 
 def newest_runs(rows: DataFrame) -> DataFrame:
-    """Per source and landing day, the postings of the greatest run that has any."""
+    """Per source and landing day, the postings of the greatest run that has any.
+
+    The list of these runs has one row per source and day; it is broadcast, so
+    that postings stay where they are."""
     last = rows.groupBy("source", "ingest_date").agg(F.max("run_id").alias("run_id"))
-    return rows.join(last, ["source", "ingest_date", "run_id"], "left_semi")
+    return rows.join(F.broadcast(last), ["source", "ingest_date", "run_id"], "left_semi")
 
 
 def lake_replay(boards: DataFrame, pages: DataFrame, rules: DataFrame, lake_uri: str, dates: Iterable[date] | None = None,

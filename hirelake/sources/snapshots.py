@@ -1,4 +1,4 @@
-"""Snapshot tables: Parquet partitioned by ``snapshot_date``.
+"""Snapshot tables: Parquet partitioned by ``snapshot_date``, compressed with zstd.
 
 Writes replace only the snapshots present in the written rows (dynamic
 partition overwrite, set per write rather than on the session), so reruns are
@@ -30,6 +30,7 @@ def snapshot_write(df: DataFrame, uri: str, partition: str = PARTITION, rebalanc
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(partition)
         .parquet(uri)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans import jobs
 from hirelake.sources.registry import board_registry
+from hirelake.sources.snapshots import snapshot_write
 
 BOARDS = "pos bigint, source string, token string, company string"
 PAGES = ("fetch_id bigint, run_id bigint, pos bigint, source string, token string, company string, page int, fetched_at timestamp, "
@@ -45,6 +46,27 @@ def test_replay_follows_pages_to_any_depth_and_keeps_earlier_days(spark, boards,
     assert replay(first, "b", dates=[one]) == {(one, "Data Engineer", 2)}
 
 
+def test_the_newest_runs_are_found_without_moving_postings(spark):
+    rows = spark.createDataFrame(
+        [("lever", dt.date(2025, 3, d), run, f"{d}-{run}") for d, run in ((1, 1), (1, 2), (2, 3))],
+        "source string, ingest_date date, run_id long, description string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        newest = jobs.newest_runs(rows)
+        assert sorted(r.description for r in newest.collect()) == ["1-2", "2-3"]
+        assert "SortMergeJoin" not in newest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_snapshots_are_compressed_with_zstd(spark, tmp_path):
+    row = spark.createDataFrame([(dt.date(2025, 3, 1), "a")], "snapshot_date date, job_id string")
+    snapshot_write(row, str(tmp_path / "silver"))
+    assert [f.suffixes[-2:] for f in (tmp_path / "silver").glob("*/*.parquet")] == [[".zstd", ".parquet"]]
+
+
 def test_reruns_without_rows_leave_the_date_empty(spark, small, tmp_path):
     bronze, rules = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("bronze_postings", "role_rules"))
     days = [dt.date(2025, 3, 5), dt.date(2025, 4, 29)]
